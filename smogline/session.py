@@ -9,6 +9,7 @@ private folder, so tests and notebooks run without configuration.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,7 @@ def build_session(
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
@@ -77,3 +79,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder, for one job's output."""
     return "/".join([shared_dir(spark), "smogline", *parts])
+
+
+def run_key(*parts: str) -> str:
+    """A short stable key for a run over the given inputs (used to resume a stopped run)."""
+    text = "|".join(p.rstrip("/") for p in parts)
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]

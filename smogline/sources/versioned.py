@@ -46,6 +46,12 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a plain file (not a folder)."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def _mark_committed(spark: SparkSession, version_dir: str) -> None:
     fs, marker = _filesystem(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
@@ -81,8 +87,16 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType | None
     return reader.parquet(path)
 
 
-def _new_version_name() -> str:
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_name(tag: str | None = None) -> str:
+    return f"v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
+
+
+def tagged_version(spark: SparkSession, table_dir: str, tag: str) -> str | None:
+    """The committed version published under ``tag``, if any."""
+    for path in reversed(committed_versions(spark, table_dir)):
+        if path.rsplit("/", 1)[-1].endswith(f"-{tag}"):
+            return path
+    return None
 
 
 def publish(
@@ -91,16 +105,18 @@ def publish(
     metrics: list[Column] | None = None,
     validate: Callable[[dict], None] | None = None,
     partition_by: list[str] | None = None,
+    tag: str | None = None,
 ) -> Published:
     """Write ``df`` as a new version of the table and switch readers to it.
 
     ``metrics`` are aggregate columns observed during the write (the row
     count is always observed as ``rows``); ``validate`` gets them and raises
     to refuse the version, which then stays invisible. No extra pass over
-    the data is made for either.
+    the data is made for either. ``tag`` names the version (for example a
+    run id) so a restarted run can find what it already published.
     """
     spark = df.sparkSession
-    target = f"{table_dir.rstrip('/')}/{_new_version_name()}"
+    target = f"{table_dir.rstrip('/')}/{new_version_name(tag)}"
     observation = Observation(f"publish-{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *(metrics or []))
     writer = observed.write.mode("errorifexists")
