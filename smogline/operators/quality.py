@@ -6,6 +6,7 @@ station or city does not concentrate raw rows in one task.
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import datetime
 
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from smogline.functions import city_of
+from smogline.session import ship_package_to_workers
 from smogline.operators.window import Anchor, anchor_column, check_days, window_start
 
 FACT_COLUMNS = ["sensor_id", "location_id", "location_name", "value", "timestamp"]
@@ -90,25 +92,13 @@ def quarantine_measurements(m: DataFrame, value_cap: float = 1000.0) -> DataFram
 
 def normalize_city_key(city: str | None) -> str | None:
     """Unicode NFC, trimmed, inner white space collapsed, default (not Turkish) lower case."""
-    import unicodedata
-
     if city is None:
         return None
     return " ".join(unicodedata.normalize("NFC", city).split()).lower()
 
 
-def _city_key_udf():
-    # Built per call so the function ships to Python workers by value and
-    # needs nothing but the standard library there.
-    def city_key(cities: pd.Series) -> pd.Series:
-        import unicodedata
-
-        def one(city):
-            return " ".join(unicodedata.normalize("NFC", city).split()).lower()
-
-        return cities.map(one, na_action="ignore")
-
-    return F.pandas_udf(city_key, T.StringType())
+def _city_key(cities: pd.Series) -> pd.Series:
+    return cities.map(normalize_city_key, na_action="ignore")
 
 
 def city_variants(m: DataFrame) -> DataFrame:
@@ -122,7 +112,9 @@ def city_variants(m: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("city").isNotNull())
     )
-    keyed = per_city.withColumn("city_key", _city_key_udf()(F.col("city")))
+    ship_package_to_workers()
+    city_key = F.pandas_udf(_city_key, T.StringType())
+    keyed = per_city.withColumn("city_key", city_key(F.col("city")))
     return (
         keyed.groupBy("city_key")
         .agg(

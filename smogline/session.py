@@ -85,3 +85,15 @@ def run_key(*parts: str) -> str:
     """A short stable key for a run over the given inputs (used to resume a stopped run)."""
     text = "|".join(p.rstrip("/") for p in parts)
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+def ship_package_to_workers() -> None:
+    """Send this package's Python code to executors with each task, by value.
+
+    Python workers then run the library's functions (the fetcher, the city
+    key) without the package being installed on the executors.
+    """
+    import smogline
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(smogline)
