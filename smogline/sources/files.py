@@ -2,7 +2,7 @@
 
 CSV: a header, ``"`` as both quote and escape (so quotes are doubled),
 blanks at field edges kept, NULL as an empty field and an empty string as
-``""``. Columns are bound by name on read, never by position.
+``""`` (Spark's default for writing). Columns are bound by name on read, never by position.
 
 JSON: one object per line, NULL fields written as ``null`` rather than
 left out, local timestamps as ISO-8601 text without an offset, non-ASCII
@@ -23,7 +23,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": CSV_TIMESTAMP,
@@ -36,15 +35,29 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
+# Marks a quoted empty field while reading, to tell it from an empty (NULL) one.
+_QUOTED_EMPTY = "\u0001"
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder with a header, every column as text."""
-    return (
+    """Read a CSV folder with a header, every column as text.
+
+    An empty field is NULL and a quoted empty field (``""``) is the empty string.
+    """
+    text = (
         spark.read.options(**_CSV_OPTIONS)
+        .option("emptyValue", _QUOTED_EMPTY)
         .option("inferSchema", "false")
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .csv(path)
     )
+    return text.select(
+        *[
+            F.when(F.col(f"`{c}`") == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
+            for c in text.columns
+        ]
+    )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
