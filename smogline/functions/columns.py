@@ -61,14 +61,19 @@ def parse_number(text: Column | str) -> Column:
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
 
 
+# A time of day followed by a zone: "Z" or an offset such as "+03:00".
+_ZONED_TIME = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def utc_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text as an instant; text without an offset is UTC.
 
-    Appending ``Z`` succeeds only when the text has no zone of its own, so
-    the session time zone never decides what a zone-less text means.
+    Text without a zone gets ``Z`` appended, so the session time zone never
+    decides what a zone-less text means.
     """
     t = _col(text)
-    return F.coalesce(F.try_to_timestamp(F.concat(t, F.lit("Z"))), F.try_to_timestamp(t))
+    explicit = F.when(t.rlike(_ZONED_TIME), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.try_to_timestamp(explicit)
 
 
 def utc_text_to_local(

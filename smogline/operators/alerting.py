@@ -146,35 +146,43 @@ def alert_history(
     """Replay the city alert as computed at the end of every day in the table.
 
     For each calendar day D with readings, the anchor is the newest timestamp
-    on D and the window is ``[anchor_D - days, anchor_D]``. A reading can only
-    fall in the windows of its own day and the ``days`` days after it, so each
-    reading is paired with at most ``days + 1`` candidate days by an equi-join
-    on the day, then checked exactly. The day table holds one row per
-    calendar day present (a few thousand per decade), so it is broadcast.
-    The pairs feed a partial aggregate per (day, city) inside the same stage,
-    so only aggregates are shuffled.
+    on D and the window is ``[anchor_D - days, anchor_D]``. Readings are first
+    reduced to one row per (city, timestamp), which folds the many stations
+    of a city reporting at the same time. A timestamp can only fall in the
+    windows of its own day and the ``days`` days after it, so each reduced
+    row is paired with at most ``days + 1`` candidate days by an equi-join on
+    the day, then checked exactly. The day table holds one row per calendar
+    day present (a few thousand per decade), so it is broadcast. The pairs
+    feed a partial aggregate per (day, city) in the same stage.
     """
     check_days(days)
+    v, ts = F.col("value"), F.col("timestamp")
     day_anchors = (
-        m.where(F.col("timestamp").isNotNull())
-        .groupBy(F.to_date(F.col("timestamp")).alias("day"))
-        .agg(F.max(F.col("timestamp")).alias("anchor"))
+        m.where(ts.isNotNull())
+        .groupBy(F.to_date(ts).alias("day"))
+        .agg(F.max(ts).alias("anchor"))
     )
-    rows = (
-        m.where(F.col("value").isNotNull() & (F.col("value") < F.lit(value_cap)) & F.col("timestamp").isNotNull())
-        .select(
-            city_of().alias("city"),
-            "value",
-            "timestamp",
-            F.explode(
-                F.sequence(F.to_date(F.col("timestamp")), F.date_add(F.to_date(F.col("timestamp")), days))
-            ).alias("day"),
+    per_time = (
+        m.where(v.isNotNull() & (v < F.lit(value_cap)) & ts.isNotNull())
+        .groupBy(city_of().alias("city"), "timestamp")
+        .agg(
+            F.count_if(v >= F.lit(tr_limit)).alias("tr_count"),
+            F.count_if(v >= F.lit(who_limit)).alias("who_count"),
+            F.max(v).alias("worst"),
         )
     )
-    paired = rows.join(F.broadcast(day_anchors), "day").where(
-        F.col("timestamp").between(F.col("anchor") - F.make_dt_interval(days=F.lit(days)), F.col("anchor"))
+    candidates = per_time.withColumn(
+        "day", F.explode(F.sequence(F.to_date(ts), F.date_add(F.to_date(ts), days)))
+    )
+    paired = candidates.join(F.broadcast(day_anchors), "day").where(
+        ts.between(F.col("anchor") - F.make_dt_interval(days=F.lit(days)), F.col("anchor"))
+    )
+    grouped = paired.groupBy("day", "city").agg(
+        F.sum("tr_count").alias("tr_exceed_count"),
+        F.sum("who_count").alias("who_exceed_count"),
+        F.max("worst").alias("worst_value"),
+        F.max("timestamp").alias("latest_exceed_ts"),
     )
-    grouped = paired.groupBy("day", "city").agg(*_exceedance_aggs(tr_limit, who_limit))
     return grouped.where(_mode_filter("both"))
 
 
