@@ -29,6 +29,7 @@ from smogline.operators.quality import (
     dedupe_measurements,
     duplicate_readings,
     quarantine_measurements,
+    sensor_gaps,
     stale_locations,
     station_coverage,
 )
@@ -71,6 +72,7 @@ __all__ = [
     "rank_cities",
     "recent_exceedances",
     "sensor_catalog",
+    "sensor_gaps",
     "stale_locations",
     "station_catalog",
     "station_coverage",

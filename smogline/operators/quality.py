@@ -45,6 +45,27 @@ def stale_locations(m: DataFrame, days: int = 7, end: Anchor | datetime | str |
     return last.where(anchor.isNotNull() & stale).withColumn("anchor", anchor)
 
 
+def sensor_gaps(m: DataFrame) -> DataFrame:
+    """Per sensor: first and last local day with a value, days present, and days missing between.
+
+    Finds sensors whose daily series has holes, to re-fetch those day pages.
+    Distinct days are counted after a (sensor, day) partial aggregate, so a
+    high-rate sensor reduces to one row per day before the shuffle.
+    """
+    days = (
+        m.where(F.col("sensor_id").isNotNull() & F.col("value").isNotNull() & F.col("timestamp").isNotNull())
+        .select("sensor_id", F.to_date(F.col("timestamp")).alias("day"))
+        .distinct()
+    )
+    spans = days.groupBy("sensor_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("days_present"),
+    )
+    span_days = F.datediff(F.col("last_day"), F.col("first_day")) + F.lit(1)
+    return spans.withColumn("days_missing", (span_days - F.col("days_present")).cast("bigint"))
+
+
 def duplicate_readings(m: DataFrame) -> DataFrame:
     """(sensor, time) pairs stored more than once, with row and distinct-value counts and id range."""
     return (
@@ -166,6 +187,17 @@ FROM last, anchor
 WHERE anchor.a IS NOT NULL AND (last.last_ts IS NULL OR last.last_ts < anchor.a - INTERVAL 7 DAY)
 """
 
+SENSOR_GAPS_SQL = """
+WITH days AS (
+  SELECT DISTINCT sensor_id, CAST("timestamp" AS DATE) AS day
+  FROM measurements
+  WHERE sensor_id IS NOT NULL AND value IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT sensor_id, min(day) AS first_day, max(day) AS last_day, count(*) AS days_present,
+       CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS days_missing
+FROM days GROUP BY sensor_id
+"""
+
 DUPLICATE_READINGS_SQL = """
 SELECT sensor_id, "timestamp", count(*) AS row_count, count(DISTINCT value) AS distinct_values,
        min(id) AS min_id, max(id) AS max_id

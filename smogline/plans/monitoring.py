@@ -143,6 +143,11 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.duplicate_readings(read_measurements(spark, tables_dir))
 
 
+def sensor_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: the days missing from its daily series."""
+    return ops.sensor_gaps(read_measurements(spark, tables_dir))
+
+
 def city_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City names that differ only by case, blanks or Unicode form."""
     return ops.city_variants(read_measurements(spark, tables_dir))

@@ -37,6 +37,7 @@ CASES = {
     "station_coverage": (jobs.station_coverage, quality.STATION_COVERAGE_SQL, False),
     "stale_locations": (jobs.stale_locations, quality.STALE_LOCATIONS_SQL, False),
     "duplicate_readings": (jobs.duplicate_readings, quality.DUPLICATE_READINGS_SQL, False),
+    "sensor_gaps": (jobs.sensor_gaps, quality.SENSOR_GAPS_SQL, False),
 }
 
 
