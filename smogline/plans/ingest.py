@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from smogline import schemas
 from smogline.operators import catalog, prepare
+from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir
 from smogline.sources import versioned
 from smogline.sources.tables import (
@@ -69,10 +70,15 @@ def sensor_catalog_first_stations(spark: SparkSession, tables_dir: str) -> DataF
     return sensor_catalog_frame(spark, tables_dir, max_locations=TRIAL_STATIONS)
 
 
+def sized_sensor_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor catalogue as a join side: broadcast when its checked size allows."""
+    return broadcast_if_small(sensor_catalog_frame(spark, tables_dir))
+
+
 def daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the daily table of pm10 sensors, counting the rows flattened."""
     daily = catalog.daily_measurements(
-        read_sensor_days(spark, tables_dir), sensor_catalog_frame(spark, tables_dir)
+        read_sensor_days(spark, tables_dir), sized_sensor_catalog(spark, tables_dir)
     )
     return _publish(spark, daily, "daily", "pm10")
 
@@ -80,7 +86,7 @@ def daily_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_measurements_all_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows of every catalogued sensor, with its parameter."""
     return catalog.daily_measurements_all_parameters(
-        read_sensor_days(spark, tables_dir), sensor_catalog_frame(spark, tables_dir)
+        read_sensor_days(spark, tables_dir), sized_sensor_catalog(spark, tables_dir)
     )
 
 
@@ -104,7 +110,7 @@ def parameter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned export rows, unpublished."""
     return prepare.clean_measurements(
-        read_daily_export(spark, tables_dir), sensor_catalog_frame(spark, tables_dir)
+        read_daily_export(spark, tables_dir), sized_sensor_catalog(spark, tables_dir)
     )
 
 

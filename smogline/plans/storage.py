@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from smogline import schemas
 from smogline.operators import catalog, latest, prepare, quality
 from smogline.plans import ingest
+from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir, run_key
 from smogline.sources import files, jdbc, versioned
 from smogline.sources.tables import (
@@ -195,7 +196,7 @@ def ingest_to_table(spark: SparkSession, tables_dir: str, run_id: str | None = N
     sensors_v = versioned.publish_once(
         spark, lambda: catalog.sensor_catalog(pages, details), f"{stage_root}/sensors"
     )
-    sensors = spark.read.parquet(sensors_v.path)
+    sensors = broadcast_if_small(spark.read.parquet(sensors_v.path))
     daily_v = versioned.publish_once(
         spark,
         lambda: catalog.daily_measurements(read_sensor_days(spark, tables_dir), sensors),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smogline import schemas
 from smogline.operators import catalog as catalog_ops
+from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir, run_key
 from smogline.sources import versioned
 from smogline.sources.tables import read_station_details, read_station_pages, table_path
@@ -68,8 +69,11 @@ def streaming_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _static_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return catalog_ops.sensor_catalog(
-        read_station_pages(spark, tables_dir), read_station_details(spark, tables_dir)
+    """The static side of the stream-static joins, broadcast when its checked size allows."""
+    return broadcast_if_small(
+        catalog_ops.sensor_catalog(
+            read_station_pages(spark, tables_dir), read_station_details(spark, tables_dir)
+        )
     )
 
 

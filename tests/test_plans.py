@@ -60,3 +60,23 @@ def test_no_python_evaluation(spark, tables_dirs, job):
 def test_alert_history_broadcasts_only_the_day_table(m):
     text = plan(ops.alert_history(m))
     assert "BroadcastHashJoin" in text
+
+
+def test_catalogue_is_broadcast_only_under_its_bound(spark, tables_dirs):
+    from smogline.operators import catalog
+    from smogline.plans.ingest import sensor_catalog_frame
+    from smogline.plans.sizing import broadcast_if_small
+    from smogline.sources.tables import read_sensor_days
+
+    folder = tables_dirs["sf0.001"]
+    days = read_sensor_days(spark, folder)
+    sensors = sensor_catalog_frame(spark, folder)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = plan(catalog.daily_measurements(days, broadcast_if_small(sensors)))
+        large = plan(catalog.daily_measurements(days, broadcast_if_small(sensors, max_rows=0)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large
