@@ -60,14 +60,31 @@ def with_surrogate_ids(rows: DataFrame, offset: int = 0) -> DataFrame:
     return rows.select(ids.alias("id"), *prepare.FACT_COLUMNS)
 
 
-def refresh_table(rows: DataFrame, table_dir: str, tag: str | None = None) -> versioned.Published:
+def cluster_by_time(rows: DataFrame) -> DataFrame:
+    """Range-partition by ``timestamp`` and sort each partition by it.
+
+    Every file of the written table then covers a narrow time range, so the
+    trailing-window filters skip all but the newest files and row groups.
+    Range bounds come from a sample, which keeps partitions balanced even
+    when one station reports far more often than the others.
+    """
+    return rows.repartitionByRange("timestamp").sortWithinPartitions("timestamp")
+
+
+def refresh_table(
+    rows: DataFrame, table_dir: str, tag: str | None = None, clustered: bool = True
+) -> versioned.Published:
     """Replace the fact table with ``rows`` (the five conformed columns), assigning ids.
 
     The required columns are checked before anything is written; the new
-    version is committed only when no row lacks a column or an id.
+    version is committed only when no row lacks a column or an id. With
+    ``clustered`` the table is written in time order (see :func:`cluster_by_time`).
     """
     prepare.require_columns(rows, prepare.FACT_COLUMNS)
-    loaded = with_surrogate_ids(prepare.conform_measurements(rows))
+    conformed = prepare.conform_measurements(rows)
+    if clustered:
+        conformed = cluster_by_time(conformed)
+    loaded = with_surrogate_ids(conformed)
     published = versioned.publish(
         loaded, table_dir, metrics=_fact_metrics(), validate=_fact_checks, tag=tag
     )

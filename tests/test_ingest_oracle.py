@@ -1,4 +1,4 @@
-"""Ingest, cleaning and storage jobs against their reference SQL."""
+"""Ingest, cleaning and storage jobs against their DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -35,7 +35,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables_dirs, name, folder):
+def test_job_matches_duckdb_sql(spark, tables_dirs, name, folder):
     job, sql = CASES[name]
     assert_same(job(spark, tables_dirs[folder]), sql, tables_dirs[folder])
 

@@ -1,4 +1,4 @@
-"""Monitoring jobs against their reference SQL, on every test folder (including the odd one)."""
+"""Monitoring jobs against their DuckDB SQL, on every test folder (including the odd one)."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from smogline.operators import latest, quality, rankings, reports
 from smogline.plans import monitoring as jobs
 from tests.oracle import assert_same
 
-# (job, reference SQL, whether the row order is part of the result)
+# (job, DuckDB SQL, whether the row order is part of the result)
 CASES = {
     "data_end": (jobs.data_end, quality.DATA_END_SQL, False),
     "trailing_window": (jobs.trailing_window, quality.TRAILING_WINDOW_SQL, False),
@@ -43,7 +43,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables_dirs, name, folder):
+def test_job_matches_duckdb_sql(spark, tables_dirs, name, folder):
     job, sql, ordered = CASES[name]
     tables_dir = tables_dirs[folder]
     assert_same(job(spark, tables_dir), sql, tables_dir, ordered=ordered)

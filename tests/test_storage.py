@@ -112,3 +112,17 @@ def test_publish_once_reuses_a_committed_stage(spark, scratch):
     a = versioned.publish_once(spark, build, stage)
     b = versioned.publish_once(spark, build, stage)
     assert a.path == b.path and len(calls) == 1
+
+
+def test_refreshed_table_is_written_in_time_order(spark, scratch):
+    table = os.path.join(scratch, "fact_clustered")
+    rows = spark.createDataFrame(
+        [(i % 7, 1, "A - B", float(i), D(2020, 1, 1) + (D(2020, 1, 2) - D(2020, 1, 1)) * ((i * 37) % 400))
+         for i in range(400)],
+        schemas.CONFORMED,
+    ).repartition(4)
+    published = storage.refresh_table(rows, table)
+    back = spark.read.parquet(published.path)
+    spans = back.groupBy(F.input_file_name().alias("f")).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
+    spans = sorted((r["lo"], r["hi"]) for r in spans)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:])), spans
