@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from smogline import schemas
 from smogline.functions import parse_id, parse_number, utc_text_to_local
 from smogline.functions.columns import DEFAULT_ZONE
+from smogline.sources.files import normalize_header
 
 FACT_COLUMNS = [f.name for f in schemas.CONFORMED.fields]
 CLEAN_COLUMNS = [f.name for f in schemas.CLEAN.fields]
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Column names stripped, lower-cased, inner spaces as ``_`` (``" Sensor ID"`` to ``sensor_id``)."""
+    return df.toDF(*[normalize_header(c) for c in df.columns])
+
+
 def type_daily_export(export: DataFrame) -> DataFrame:
     """Type the text export by column name: empty text is NULL, ``'NaN'`` is NULL, ``'12.0'`` is 12."""
     missing = [c for c in ("sensor_id", "location_id", "date_utc", "value") if c not in export.columns]

@@ -17,7 +17,8 @@ from smogline import schemas
 from smogline.operators import catalog, prepare
 from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir
-from smogline.sources import versioned
+from smogline.functions import parse_id
+from smogline.sources import files, versioned
 from smogline.sources.tables import (
     read_daily_export,
     read_sensor_days,
@@ -114,6 +115,21 @@ def clean_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_csv_export(spark: SparkSession, export_csv: str, sensors_csv: str) -> DataFrame:
+    """Clean a daily export written as CSV, naming readings from a sensor-catalogue CSV.
+
+    Both files are read as text with normalised headers and typed by column
+    name; this is the path for exports landed as files rather than tables.
+    """
+    export = files.read_text_table(spark, export_csv, schemas.DAILY_EXPORT_COLUMNS)
+    names = files.read_text_table(spark, sensors_csv, ["sensor_id", "location_name"])
+    sensors = names.select(
+        parse_id("sensor_id").alias("sensor_id"),
+        F.nullif(F.col("location_name"), F.lit("")).alias("location_name"),
+    )
+    return prepare.clean_measurements(export, broadcast_if_small(sensors))
+
+
 def clean_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the clean table: the text export typed, in local time, named from the catalogue.
 

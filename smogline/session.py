@@ -82,8 +82,14 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 
 
 def run_key(*parts: str) -> str:
-    """A short stable key for a run over the given inputs (used to resume a stopped run)."""
-    text = "|".join(p.rstrip("/") for p in parts)
+    """A short stable key for a run over the given inputs (used to resume a stopped run).
+
+    The library version is part of the key, so a new release never resumes
+    state written by an older one.
+    """
+    from smogline import __version__
+
+    text = "|".join([__version__, *(p.rstrip("/") for p in parts)])
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 

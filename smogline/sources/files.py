@@ -98,3 +98,22 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .json(path)
     )
+
+
+def normalize_header(name: str) -> str:
+    """A header stripped (with any byte-order mark), lower-cased, inner spaces as ``_``."""
+    return "_".join(name.replace("\ufeff", "").strip().lower().split(" "))
+
+
+def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A CSV export read as text, with normalised headers, keeping ``columns`` by name.
+
+    A byte-order mark is dropped by the reader; headers are stripped,
+    lower-cased and joined with ``_`` before the columns are picked.
+    """
+    text = read_csv_text(spark, path)
+    text = text.toDF(*[normalize_header(c) for c in text.columns])
+    missing = [c for c in columns if c not in text.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    return text.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])

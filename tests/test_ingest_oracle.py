@@ -57,3 +57,16 @@ def test_ingest_to_table_is_restartable(spark, tables_dirs):
     again = sorted(map(tuple, storage.ingest_to_table(spark, folder, run_id="restart-check").collect()), key=repr)
     assert first == again and first
     assert len({r[0] for r in first}) == len(first)
+
+
+def test_ingest_ignores_an_interrupted_stage(spark, tables_dirs):
+    from smogline.session import output_dir
+
+    folder = tables_dirs["sf0.001"]
+    run_id = "interrupted-check"
+    # A stage folder without its commit marker, as a stop mid-write leaves it.
+    stale = f"{output_dir(spark, 'ingest', run_id, 'daily')}/v00000000000000000001-partial"
+    spark.range(3).write.parquet(stale)
+    table = storage.ingest_to_table(spark, folder, run_id=run_id)
+    assert table.count() > 0
+    assert table.columns == ["id", "sensor_id", "location_id", "location_name", "value", "timestamp"]

@@ -107,3 +107,32 @@ def test_text_parsing(spark):
     )
     got = [tuple(r) for r in df.select(parse_id("i"), parse_number("v")).collect()]
     assert got == [(12, None), (12, None), (None, 1.5), (7, None)]
+
+
+def test_clean_from_csv_files_with_bom_and_messy_headers(spark, tmp_path):
+    export_csv = tmp_path / "export.csv"
+    sensors_csv = tmp_path / "sensors.csv"
+    header = "sensor_id,location_id,city,country,date_utc,value,avg,max,min,std_dev\n"
+    export_csv.write_text(
+        "﻿" + header
+        + "11,1,Ankara,TR,2016-01-14T22:00:00Z,40.0,,,,\n"
+        + "12.0,2,Ankara,TR,2022-03-09 21:00:00,NaN,,,,\n"
+        + "12,2,Ankara,TR,2022-03-09T21:00:00Z,0.0,,,,\n",
+        encoding="utf-8",
+    )
+    sensors_csv.write_text(
+        "﻿ Sensor ID,Location Name \n11,\"Ankara - Kecioren, \"\"Eski\"\"\"\n12,Ankara - Sincan\n",
+        encoding="utf-8",
+    )
+    from smogline.plans.ingest import clean_csv_export
+
+    got = sorted((tuple(r) for r in clean_csv_export(spark, str(export_csv), str(sensors_csv)).collect()), key=repr)
+    assert got == [
+        (11, 1, 'Ankara - Kecioren, "Eski"', D(2016, 1, 15), 40.0),
+        (12, 2, "Ankara - Sincan", D(2022, 3, 10), 0.0),
+    ]
+
+
+def test_normalize_headers(spark):
+    df = spark.createDataFrame([(1, "a")], "` Sensor ID` int, `Location Name ` string")
+    assert prepare.normalize_headers(df).columns == ["sensor_id", "location_name"]
