@@ -27,8 +27,10 @@ def city_of(location_name: Column | str = "location_name") -> Column:
 
     A name without the delimiter is its own city; a bare hyphen does not
     split. Nothing is trimmed or case-folded, and a NULL name is a NULL city.
+    (This is ``split_part(name, ' - ', 1)``; ``substring_index`` finds the
+    first delimiter without splitting the whole name into an array.)
     """
-    return F.split_part(_col(location_name), F.lit(CITY_DELIMITER), F.lit(1))
+    return F.substring_index(_col(location_name), CITY_DELIMITER, 1)
 
 
 def round_half_away(x: Column | str, scale: int = 2) -> Column:

@@ -192,3 +192,12 @@ def test_stream_state_matches_batch_latest(spark, m):
     batch_city = sorted(rows(ops.latest_per_city(m)), key=repr)
     state_city = sorted(rows(stream_jobs.latest_city_state(m)), key=repr)
     assert state_city == batch_city
+
+
+def test_city_edge_cases(spark):
+    from smogline.functions import city_of
+
+    names = ["a - b", " - x", "abc", "", None, "a-b", "x -  - y", "a - ", " - ", "İzmir - Konak - Merkez"]
+    df = spark.createDataFrame([(n,) for n in names], "location_name string")
+    got = [r[0] for r in df.select(city_of()).collect()]
+    assert got == ["a", "", "abc", "", None, "a-b", "x", "a", "", "İzmir"]
