@@ -53,8 +53,11 @@ def test_refresh_gives_every_conformed_row_a_unique_positive_id(spark, tables_di
 
 def test_ingest_to_table_is_restartable(spark, tables_dirs):
     folder = tables_dirs["sf0.001"]
-    first = sorted(map(tuple, storage.ingest_to_table(spark, folder, run_id="restart-check").collect()), key=repr)
-    again = sorted(map(tuple, storage.ingest_to_table(spark, folder, run_id="restart-check").collect()), key=repr)
+    import uuid
+
+    run_id = f"restart-{uuid.uuid4().hex[:8]}"
+    first = sorted(map(tuple, storage.ingest_to_table(spark, folder, run_id=run_id).collect()), key=repr)
+    again = sorted(map(tuple, storage.ingest_to_table(spark, folder, run_id=run_id).collect()), key=repr)
     assert first == again and first
     assert len({r[0] for r in first}) == len(first)
 
@@ -62,8 +65,10 @@ def test_ingest_to_table_is_restartable(spark, tables_dirs):
 def test_ingest_ignores_an_interrupted_stage(spark, tables_dirs):
     from smogline.session import output_dir
 
+    import uuid
+
     folder = tables_dirs["sf0.001"]
-    run_id = "interrupted-check"
+    run_id = f"interrupted-{uuid.uuid4().hex[:8]}"
     # A stage folder without its commit marker, as a stop mid-write leaves it.
     stale = f"{output_dir(spark, 'ingest', run_id, 'daily')}/v00000000000000000001-partial"
     spark.range(3).write.parquet(stale)
