@@ -34,13 +34,13 @@ def _exceedance_aggs(tr_limit: float, who_limit: float) -> list[Column]:
     ]
 
 
-def _mode_filter(threshold: str) -> Column:
+def mode_filter(threshold: str) -> Column:
     tr = F.col("tr_exceed_count") > 0
     who = F.col("who_exceed_count") > 0
     return {"tr": tr, "who": who, "both": tr | who}[threshold]
 
 
-def _mode_order(threshold: str) -> list[Column]:
+def mode_order(threshold: str) -> list[Column]:
     worst = F.col("worst_value").desc_nulls_last()
     city = F.col("city").asc_nulls_last()
     if threshold == "both":
@@ -83,10 +83,10 @@ def alerts(
         .agg(*_exceedance_aggs(tr_limit, who_limit))
     )
     return (
-        grouped.where(_mode_filter(threshold))
+        grouped.where(mode_filter(threshold))
         .withColumn("window_end", anchor)
         .withColumn("window_days", F.lit(days).cast("int"))
-        .orderBy(*_mode_order(threshold))
+        .orderBy(*mode_order(threshold))
     )
 
 
@@ -107,7 +107,7 @@ def location_alerts(
         .agg(*_exceedance_aggs(tr_limit, who_limit))
     )
     return (
-        grouped.where(_mode_filter("both"))
+        grouped.where(mode_filter("both"))
         .withColumn("window_end", anchor)
         .withColumn("window_days", F.lit(days).cast("int"))
     )
@@ -128,7 +128,7 @@ def recent_exceedances(
     anchor = anchor_column(m, end)
     rows = m.where(F.col("value").isNotNull() & (F.col("timestamp") >= window_start(anchor, days)))
     grouped = rows.groupBy(city_of().alias("city")).agg(*_exceedance_aggs(tr_limit, who_limit))
-    return grouped.where(_mode_filter("both")).orderBy(
+    return grouped.where(mode_filter("both")).orderBy(
         F.col("tr_exceed_count").desc_nulls_last(),
         F.col("who_exceed_count").desc_nulls_last(),
         F.col("worst_value").desc_nulls_last(),
@@ -183,7 +183,7 @@ def alert_history(
         F.max("worst").alias("worst_value"),
         F.max("timestamp").alias("latest_exceed_ts"),
     )
-    return grouped.where(_mode_filter("both"))
+    return grouped.where(mode_filter("both"))
 
 
 CITY_ALERTS_BOTH_SQL = """

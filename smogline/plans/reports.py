@@ -81,23 +81,35 @@ def serving_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Responses: latest per station and per city, the seven-day alerts in each
     threshold mode, and the dirtiest and cleanest rankings, all-time and over
-    seven days. They are written as one versioned table partitioned by
-    response and committed with one marker, so readers switch to a new
-    snapshot all at once.
+    seven days. After the anchor is collected, one pass over the fact table
+    builds a (city, year) summary with both all-time and window measures,
+    from which every alert and ranking rolls up. The responses are written as
+    one versioned table partitioned by response and committed with one
+    marker, so readers switch to a new snapshot all at once.
     """
     m = read_measurements(spark, tables_dir)
     end = ops.anchor_of(m)
-    summary = _summary(spark, m)
+    shared_dir(spark)
+    has_anchor = end.text is not None
+    summary = shared.city_year_summary(m, anchor=end if has_anchor else None).checkpoint(eager=True)
     parts = [
         _as_report("latest_by_location", ops.latest_per_location(m)),
         _as_report("latest_by_city", ops.latest_per_city(m)),
     ]
     for mode in ALERT_MODES:
-        alerts = ops.alerts(m, threshold=mode, end=end)
+        if has_anchor:
+            alerts = shared.alerts_from_summary(summary, mode, end)
+        else:
+            alerts = ops.alerts(m, threshold=mode, end=end)
         parts.append(_as_report(f"alerts_{mode}", alerts, _alert_order(mode)))
     for kind in ("dirtiest", "cleanest"):
         parts.append(_as_report(f"rank_{kind}", shared.ranking_from_summary(summary, kind), order_ranking(kind)))
-        windowed = ops.rank_cities(m, kind=kind, days=7, end=end)
+        if has_anchor:
+            windowed = shared.ranking_from_summary(summary, kind, windowed=True).withColumn(
+                "window_end", end.column()
+            ).withColumn("window_days", F.lit(7).cast("int"))
+        else:
+            windowed = ops.rank_cities(m, kind=kind, days=7, end=end)
         parts.append(_as_report(f"rank_{kind}_7d", windowed, order_ranking(kind)))
     snapshot = parts[0]
     for p in parts[1:]:

@@ -62,3 +62,10 @@ def test_serving_snapshot_holds_every_response(spark, folder):
         close(report_rows(bundle, f"alerts_{mode}"), as_json_rows(ops.alerts(m, threshold=mode)))
     close(report_rows(bundle, "rank_dirtiest_7d"), as_json_rows(ops.rank_cities(m, "dirtiest", days=7)))
     assert len(report_rows(bundle, "latest_by_city")) == ops.latest_per_city(m).count()
+
+
+def test_serving_snapshot_windowed_rankings(spark, folder):
+    m = read_measurements(spark, folder)
+    bundle = reports.serving_snapshot(spark, folder).collect()
+    close(report_rows(bundle, "rank_cleanest_7d"), as_json_rows(ops.rank_cities(m, "cleanest", days=7)))
+    close(report_rows(bundle, "rank_cleanest"), as_json_rows(ops.rank_cities(m, "cleanest")))
