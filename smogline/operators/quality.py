@@ -91,9 +91,6 @@ def dedupe_measurements(m: DataFrame) -> DataFrame:
     return kept.select("id", *FACT_COLUMNS)
 
 
-QUARANTINE_REASONS = ("incomplete", "outlier")
-
-
 def quarantine_reason(value_cap: float = 1000.0):
     """``'incomplete'`` when a fact column is NULL, ``'outlier'`` at or above the cap, else NULL."""
     incomplete = F.lit(False)

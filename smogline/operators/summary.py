@@ -123,7 +123,3 @@ def trend_from_summary(summary: DataFrame, years: Iterable[int] | None = TREND_Y
         _mean().alias("avg_pm10"), F.sum("capped_count").alias("sample_count")
     )
     return per_year.where(F.col("sample_count") > 0).orderBy("year")
-
-
-def anchor_from_summary(summary: DataFrame) -> DataFrame:
-    return summary.agg(F.max("newest").alias("data_end"))

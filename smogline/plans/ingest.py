@@ -167,16 +167,3 @@ def conform_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read, dropped as incomplete and kept by the conform step."""
     return prepare.conform_audit(clean_frame(spark, tables_dir))
-
-
-def complete_rows_only(stats: dict) -> None:
-    """A validation for fact-table versions: no incomplete row may be committed."""
-    if stats.get("incomplete", 0):
-        raise ValueError(f"{stats['incomplete']} rows lack a required column")
-
-
-def incomplete_metric():
-    return F.count_if(prepare.incomplete()).alias("incomplete")
-
-
-FACT_SCHEMA = schemas.MEASUREMENTS

@@ -31,7 +31,6 @@ from smogline.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-FACT_COLUMNS = [f.name for f in schemas.MEASUREMENTS.fields]
 
 
 def fact_table_dir(spark: SparkSession) -> str:

@@ -59,10 +59,6 @@ def test_trailing_window(m, end):
     assert sorted(r[0] for r in rows(ops.trailing_window(m, 7, end=end))) == [1, 2, 4, 5, 6, 7, 8, 9, 14]
 
 
-def _latest(ids, order):
-    return [tuple(BY_ID[i][k] for k in order) for i in ids]
-
-
 def test_latest_per_location(m):
     got = rows(ops.latest_per_location(m))
     want_ids = [2, 5, 6, 11, 13, 14, 16]

@@ -126,3 +126,15 @@ def test_refreshed_table_is_written_in_time_order(spark, scratch):
     spans = back.groupBy(F.input_file_name().alias("f")).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
     spans = sorted((r["lo"], r["hi"]) for r in spans)
     assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:])), spans
+
+
+def test_quarantine_split_tables(spark, tables_dirs):
+    folder = tables_dirs["odd"]
+    reasons = storage.quarantine_measurements(spark, folder)
+    split = versioned.current_version(spark, storage.output_dir(spark, "tables", "measurements_split"))
+    usable = storage.usable_rows(spark, split)
+    held = storage.quarantined_rows(spark, split)
+    assert usable.count() == reasons.where("reason is null").count()
+    assert held.count() == reasons.where("reason is not null").count()
+    assert held.where("reason = 'outlier' and value < 1000").count() == 0
+    assert usable.where("value >= 1000 or location_name is null").count() == 0
