@@ -38,6 +38,7 @@ from smogline.session import ship_package_to_workers
 
 RATE_LIMITED = 429
 OK = 200
+RESPONSES_PER_CHUNK = 1000
 
 
 class Transport:
@@ -97,9 +98,12 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _fetch_key(transport: Transport, key: int, policy: FetchPolicy) -> Iterator[tuple]:
-    page = 1
-    while policy.max_pages is None or page <= policy.max_pages:
+def _fetch_key(
+    transport: Transport, key: int, policy: FetchPolicy, start_page: int = 1, page_count: int | None = None
+) -> Iterator[tuple]:
+    page = start_page
+    limit = page_count if page_count is not None else policy.max_pages
+    while limit is None or page < start_page + limit:
         status, body = transport.request(key, page)
         retries = 0
         while status == RATE_LIMITED and retries < policy.max_retries:
@@ -122,21 +126,35 @@ def fetch_responses(
 ) -> DataFrame:
     """Fetch every ``key`` of ``keys`` and land one row per response.
 
-    ``keys`` needs a BIGINT ``key`` column; other columns are handed to the
+    ``keys`` needs a BIGINT ``key`` column. Optional ``start_page`` and
+    ``page_count`` columns page a key from a given page for at most that
+    many pages (to resume a stopped download, or to split a long series
+    into ranges fetched in parallel). Other columns are handed to the
     transport factory with the keys (a recorded-response transport uses
-    them). ``partitions`` bounds the concurrent requests.
+    them). ``partitions`` bounds the concurrent requests. Responses are
+    handed back in chunks of ``RESPONSES_PER_CHUNK``, so a key with many
+    pages never accumulates in a task's memory.
     """
     ship_package_to_workers()
     if partitions:
         keys = keys.repartition(partitions, "key")
+    columns = [f.name for f in schemas.LANDED.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             transport = make_transport(batch)
-            rows = []
-            for key in batch["key"].tolist():
-                rows.extend(_fetch_key(transport, int(key), policy))
-            yield pd.DataFrame(rows, columns=[f.name for f in schemas.LANDED.fields])
+            starts = batch["start_page"].tolist() if "start_page" in batch else [1] * len(batch)
+            counts = batch["page_count"].tolist() if "page_count" in batch else [None] * len(batch)
+            chunk = []
+            for key, start, count in zip(batch["key"].tolist(), starts, counts):
+                count = None if count is None or pd.isna(count) else int(count)
+                for response in _fetch_key(transport, int(key), policy, int(start), count):
+                    chunk.append(response)
+                    if len(chunk) >= RESPONSES_PER_CHUNK:
+                        yield pd.DataFrame(chunk, columns=columns)
+                        chunk = []
+            if chunk:
+                yield pd.DataFrame(chunk, columns=columns)
 
     return keys.mapInPandas(run, schemas.LANDED)
 

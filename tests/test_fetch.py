@@ -80,3 +80,15 @@ def test_landed_details_parse(spark):
     assert got[5]["sensors"][0]["id"] == 51 and got[5]["country"]["code"] == "TR"
     assert got[6]["status"] == 404 and got[6]["name"] is None
     assert got[7]["sensors"] is None
+
+
+def test_start_page_and_page_count(spark):
+    class Counting(fetch.Transport):
+        def request(self, key, page):
+            return (200, PAGE) if page <= 250 else (200, EMPTY)
+
+    keys = spark.createDataFrame([(7, 1, 100), (7, 101, 100), (7, 201, 100)], "key bigint, start_page int, page_count int")
+    got = fetch.fetch_responses(keys, lambda rows: Counting(), fetch.FetchPolicy(paged=True)).collect()
+    pages = sorted(r["page"] for r in got)
+    # Three ranges cover pages 1..251: the third range stops at the first empty page.
+    assert pages == list(range(1, 252))
