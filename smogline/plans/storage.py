@@ -38,14 +38,14 @@ def fact_table_dir(spark: SparkSession) -> str:
     return output_dir(spark, "tables", "measurements")
 
 
-def _fact_checks(stats: dict) -> None:
+def validate_fact_version(stats: dict) -> None:
     if stats.get("incomplete"):
         raise ValueError(f"{stats['incomplete']} rows lack a required column")
     if stats.get("bad_ids"):
         raise ValueError(f"{stats['bad_ids']} rows have a missing or non-positive id")
 
 
-def _fact_metrics():
+def fact_version_metrics():
     return [
         F.count_if(prepare.incomplete()).alias("incomplete"),
         F.count_if(F.col("id").isNull() | (F.col("id") <= 0)).alias("bad_ids"),
@@ -85,7 +85,7 @@ def refresh_table(
         conformed = cluster_by_time(conformed)
     loaded = with_surrogate_ids(conformed)
     published = versioned.publish(
-        loaded, table_dir, metrics=_fact_metrics(), validate=_fact_checks, tag=tag
+        loaded, table_dir, metrics=fact_version_metrics(), validate=validate_fact_version, tag=tag
     )
     log.info("fact table refreshed: %s rows loaded into %s", published.metrics["rows"], published.path)
     return published

@@ -74,7 +74,7 @@ def test_refresh_replaces_and_failed_load_keeps_old(spark, scratch):
     bad = fact_rows(spark, 3).withColumn("location_id", F.lit(None).cast("bigint"))
     with pytest.raises(versioned.ValidationError):
         versioned.publish(
-            storage.with_surrogate_ids(bad), table, metrics=storage._fact_metrics(), validate=storage._fact_checks
+            storage.with_surrogate_ids(bad), table, metrics=storage.fact_version_metrics(), validate=storage.validate_fact_version
         )
     assert versioned.read_current(spark, table).count() == 5
 
