@@ -11,6 +11,7 @@ T0 = datetime(2026, 12, 1)
 
 
 def pages_df(spark):
+    # Listing rows made up for the test, with a repeat and empty coordinates.
     rows = [
         (1, 1, "Ankara - Kecioren", "Ankara", "Europe/Istanbul", (39.9, 32.8), T0),
         (1, 1, "Ankara - Kecioren", "Ankara", "Europe/Istanbul", (39.9, 32.8), T0),

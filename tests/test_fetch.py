@@ -13,7 +13,10 @@ EMPTY = json.dumps({"results": []})
 
 
 class ScriptedTransport(fetch.Transport):
-    """Answers from a fixed script per key: a list of (status, body) per page, consumed in order."""
+    """Answers from a fixed script per key: a list of (status, body) per page, consumed in order.
+
+    The responses are made up for the test.
+    """
 
     SCRIPT = {
         1: [(429, "{}"), (200, PAGE), (200, EMPTY)],

@@ -16,6 +16,7 @@ from smogline.schemas import MEASUREMENTS
 from smogline.streaming import jobs as stream_jobs
 
 D = datetime
+# Readings made up for the test.
 ROWS = [
     (1, 11, 1, "Ankara - Kecioren", 50.0, D(2022, 3, 3)),
     (2, 11, 1, "Ankara - Kecioren", 10.0, D(2022, 3, 9)),

@@ -13,7 +13,7 @@ from smogline.schemas import DAILY_EXPORT
 
 D = datetime
 
-# (sensor_id, location_id, date_utc, value) as export text.
+# Export lines made up for the test: (sensor_id, location_id, date_utc, value) as text.
 EXPORT = [
     ("11", "1", "2016-01-14T22:00:00Z", "40.0"),
     ("11", "1", "2016-06-14T21:00:00Z", "41.0"),

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from smogline import operators as ops
 from smogline.schemas import DAILY_EXPORT, MEASUREMENTS
 
+# Station names and readings are made up for the test.
 NAMES = ["Ankara - Sincan", "Ankara - Kecioren", "İzmir - Konak - Merkez", "Bursa", "Van-Merkez", None, "ankara - X"]
 START = datetime(2021, 12, 20)
 

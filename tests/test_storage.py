@@ -15,7 +15,7 @@ from smogline.sources import files, versioned
 
 D = datetime
 
-# Names that are hard to round-trip: delimiter characters, quotes, edge
+# Rows made up for the test. Names that are hard to round-trip: delimiter characters, quotes, edge
 # blanks, a decomposed (NFD) name and an empty string; one NULL name.
 AWKWARD = [
     (1, 10, "Ankara - Sincan, Merkez", D(2022, 3, 10), 12.5),
