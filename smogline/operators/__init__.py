@@ -36,6 +36,7 @@ from smogline.operators.quality import (
 from smogline.operators.rankings import city_means, rank_cities
 from smogline.operators.reports import (
     city_year_trend,
+    daily_city_means,
     exceedance_by_year,
     exceedance_leaderboard,
     yearly_trend,
@@ -58,6 +59,7 @@ __all__ = [
     "conform_measurements",
     "daily_measurements",
     "daily_measurements_all_parameters",
+    "daily_city_means",
     "data_end",
     "dedupe_measurements",
     "duplicate_readings",

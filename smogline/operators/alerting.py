@@ -142,6 +142,7 @@ def alert_history(
     value_cap: float = VALUE_CAP,
     tr_limit: float = TR_LIMIT,
     who_limit: float = WHO_LIMIT,
+    by: str = "city",
 ) -> DataFrame:
     """Replay the city alert as computed at the end of every day in the table.
 
@@ -154,8 +155,13 @@ def alert_history(
     the day, then checked exactly. The day table holds one row per calendar
     day present (a few thousand per decade), so it is broadcast. The pairs
     feed a partial aggregate per (day, city) in the same stage.
+
+    ``by="location_id"`` replays the alert per station instead of per city.
     """
     check_days(days)
+    if by not in ("city", "location_id"):
+        raise ValueError("by must be 'city' or 'location_id'")
+    key = city_of().alias("city") if by == "city" else F.col("location_id")
     v, ts = F.col("value"), F.col("timestamp")
     day_anchors = (
         m.where(ts.isNotNull())
@@ -164,7 +170,7 @@ def alert_history(
     )
     per_time = (
         m.where(v.isNotNull() & (v < F.lit(value_cap)) & ts.isNotNull())
-        .groupBy(city_of().alias("city"), "timestamp")
+        .groupBy(key, "timestamp")
         .agg(
             F.count_if(v >= F.lit(tr_limit)).alias("tr_count"),
             F.count_if(v >= F.lit(who_limit)).alias("who_count"),
@@ -177,7 +183,7 @@ def alert_history(
     paired = candidates.join(F.broadcast(day_anchors), "day").where(
         ts.between(F.col("anchor") - F.make_dt_interval(days=F.lit(days)), F.col("anchor"))
     )
-    grouped = paired.groupBy("day", "city").agg(
+    grouped = paired.groupBy("day", by).agg(
         F.sum("tr_count").alias("tr_exceed_count"),
         F.sum("who_count").alias("who_exceed_count"),
         F.max("worst").alias("worst_value"),
@@ -186,6 +192,27 @@ def alert_history(
     return grouped.where(mode_filter("both"))
 
 
+ALERT_HISTORY_BY_LOCATION_SQL = """
+WITH days AS (
+  SELECT CAST("timestamp" AS DATE) AS day, max("timestamp") AS a
+  FROM measurements WHERE "timestamp" IS NOT NULL GROUP BY 1
+),
+rows AS (
+  SELECT location_id, value, "timestamp"
+  FROM measurements
+  WHERE value IS NOT NULL AND value < 1000 AND "timestamp" IS NOT NULL
+)
+SELECT d.day AS day, r.location_id AS location_id,
+       count(*) FILTER (WHERE r.value >= 50) AS tr_exceed_count,
+       count(*) FILTER (WHERE r.value >= 15) AS who_exceed_count,
+       max(r.value) AS worst_value,
+       max(r."timestamp") AS latest_exceed_ts
+FROM days d JOIN rows r
+  ON r."timestamp" BETWEEN d.a - INTERVAL 7 DAY AND d.a
+GROUP BY d.day, r.location_id
+HAVING count(*) FILTER (WHERE r.value >= 50) > 0 OR count(*) FILTER (WHERE r.value >= 15) > 0
+"""
+
 CITY_ALERTS_BOTH_SQL = """
 WITH anchor AS (SELECT max("timestamp") AS a FROM measurements),
 win AS (

@@ -89,6 +89,33 @@ def city_year_trend(m: DataFrame, value_cap: float = 1000.0) -> DataFrame:
     )
 
 
+def daily_city_means(m: DataFrame, value_cap: float = 1000.0) -> DataFrame:
+    """Per city and local calendar day, below the cap: rounded non-zero mean, rounded maximum and count.
+
+    The daily series behind a city's chart; one hash aggregate.
+    """
+    return (
+        trend_rows(m, value_cap)
+        .groupBy(city_of().alias("city"), F.to_date(F.col("timestamp")).alias("day"))
+        .agg(
+            round_half_away(mean_nonzero(F.col("value"))).alias("avg_pm10"),
+            round_half_away(F.max(F.col("value"))).alias("max_pm10"),
+            F.count(F.lit(1)).alias("sample_count"),
+        )
+    )
+
+
+DAILY_CITY_MEANS_SQL = """
+SELECT split_part(location_name, ' - ', 1) AS city,
+       CAST("timestamp" AS DATE) AS day,
+       round(CAST(printf('%.14e', avg(NULLIF(value, 0))) AS DECIMAL(38,18)), 2)::DOUBLE AS avg_pm10,
+       round(CAST(printf('%.14e', max(value)) AS DECIMAL(38,18)), 2)::DOUBLE AS max_pm10,
+       count(*) AS sample_count
+FROM measurements
+WHERE value IS NOT NULL AND value < 1000 AND "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
 EXCEEDANCE_LEADERBOARD_SQL = """
 SELECT split_part(location_name, ' - ', 1) AS city, count(*) AS exceed_count
 FROM measurements WHERE value >= 50

@@ -60,6 +60,16 @@ def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.alert_history(read_measurements(spark, tables_dir), days=7)
 
 
+def alert_history_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-day alert replayed per station at the end of every day in the table."""
+    return ops.alert_history(read_measurements(spark, tables_dir), days=7, by="location_id")
+
+
+def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and local day: mean non-zero reading, maximum and count below the cap."""
+    return ops.daily_city_means(read_measurements(spark, tables_dir))
+
+
 def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest non-null reading of every station."""
     return ops.latest_per_location(read_measurements(spark, tables_dir))

@@ -19,6 +19,8 @@ CASES = {
     "location_alerts": (jobs.location_alerts, alerts_ops.LOCATION_ALERTS_SQL, False),
     "recent_exceedances": (jobs.recent_exceedances, alerts_ops.RECENT_EXCEEDANCES_SQL, True),
     "alert_history": (jobs.alert_history, alerts_ops.ALERT_HISTORY_SQL, False),
+    "alert_history_by_location": (jobs.alert_history_by_location, alerts_ops.ALERT_HISTORY_BY_LOCATION_SQL, False),
+    "daily_city_means": (jobs.daily_city_means, reports.DAILY_CITY_MEANS_SQL, False),
     "latest_per_location": (jobs.latest_per_location, latest.LATEST_PER_LOCATION_SQL, True),
     "latest_per_city": (jobs.latest_per_city, latest.LATEST_PER_CITY_SQL, False),
     "worst_reading_per_city": (jobs.worst_reading_per_city, latest.WORST_READING_PER_CITY_SQL, False),
