@@ -5,8 +5,8 @@ name, the row's place in the report's order (NULL for the per-station
 list, which is ordered by its ``location_id``), and the row as JSON text.
 
 The fact table is reduced once to a (city, year) summary that the rankings,
-leaderboards and trend share; the summary is checkpointed to the shared
-folder so that the reports read it instead of re-scanning the table.
+leaderboards and trend share; the summary is written to the shared folder
+in that one pass, and the reports read it instead of re-scanning the table.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from smogline import operators as ops
 from smogline.operators import summary as shared
 from smogline.operators.rankings import order_ranking
-from smogline.session import output_dir, shared_dir
+from smogline.session import output_dir
 from smogline.sources import versioned
 from smogline.sources.files import JSON_TIMESTAMP
 from smogline.sources.tables import read_measurements
@@ -41,9 +41,17 @@ def _as_report(name: str, df: DataFrame, order=None) -> DataFrame:
     )
 
 
+def _written(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
+    """Write a small derived table under the shared folder and read it back.
+
+    This cuts the lineage in one pass over the input; a ``checkpoint()``
+    of an unpersisted DataFrame would compute it twice.
+    """
+    return versioned.publish(df, output_dir(spark, *parts)).read(spark, df.schema)
+
+
 def _summary(spark: SparkSession, m: DataFrame) -> DataFrame:
-    shared_dir(spark)
-    return shared.city_year_summary(m).checkpoint(eager=True)
+    return _written(spark, shared.city_year_summary(m), "reports", "city_year_summary")
 
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,9 +97,10 @@ def serving_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     m = read_measurements(spark, tables_dir)
     end = ops.anchor_of(m)
-    shared_dir(spark)
     has_anchor = end.text is not None
-    summary = shared.city_year_summary(m, anchor=end if has_anchor else None).checkpoint(eager=True)
+    summary = _written(
+        spark, shared.city_year_summary(m, anchor=end if has_anchor else None), "serving", "city_year_summary"
+    )
     parts = [
         _as_report("latest_by_location", ops.latest_per_location(m)),
         _as_report("latest_by_city", ops.latest_per_city(m)),
