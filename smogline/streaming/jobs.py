@@ -237,11 +237,7 @@ def alert_batch_function(
         tag = _epoch_tag(epoch_id)
         if versioned.tagged_version(spark, result_dir, tag) is not None:
             return
-        batch.persist()
-        try:
-            _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, value_cap, tr_limit, who_limit)
-        finally:
-            batch.unpersist()
+        _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, value_cap, tr_limit, who_limit)
 
     return process
 
@@ -249,9 +245,32 @@ def alert_batch_function(
 def _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, value_cap, tr_limit, who_limit):
     spark = batch.sparkSession
     v, ts = F.col("value"), F.col("timestamp")
-    # 1. The anchor: newest time over every row seen so far.
+    valid = v.isNotNull() & (v < F.lit(value_cap))
+    # 1. One pass over the batch: (city, time) aggregates of every timed row.
+    # Kept in memory for the two uses below; it is no larger than the
+    # batch's distinct (city, time) pairs.
+    per_time = (
+        batch.where(ts.isNotNull())
+        .groupBy(city_of().alias("city"), "timestamp")
+        .agg(
+            F.count_if(valid).alias("n"),
+            F.count_if(valid & (v >= F.lit(tr_limit))).alias("tr_count"),
+            F.count_if(valid & (v >= F.lit(who_limit))).alias("who_count"),
+            F.max(F.when(valid, v)).alias("worst"),
+        )
+        .persist()
+    )
+    try:
+        _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, days)
+    finally:
+        per_time.unpersist()
+
+
+def _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, days):
+    ts = F.col("timestamp")
+    # The anchor: newest time over every row seen so far.
     prev_anchor = _previous(spark, f"{state_dir}/anchor", epoch_id, ANCHOR_STATE)
-    anchors = batch.agg(F.max(ts).alias("anchor"))
+    anchors = per_time.agg(F.max(ts).alias("anchor"))
     if prev_anchor is not None:
         anchors = anchors.unionByName(prev_anchor)
     anchor_text = anchors.agg(F.max("anchor").cast("string").alias("a")).first()["a"]
@@ -263,16 +282,8 @@ def _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, valu
         f"{state_dir}/anchor",
         tag=tag,
     )
-    # 2. The window state: (city, time) aggregates merged and pruned to the window.
-    fresh = (
-        batch.where(v.isNotNull() & (v < F.lit(value_cap)) & ts.isNotNull())
-        .groupBy(city_of().alias("city"), "timestamp")
-        .agg(
-            F.count_if(v >= F.lit(tr_limit)).alias("tr_count"),
-            F.count_if(v >= F.lit(who_limit)).alias("who_count"),
-            F.max(v).alias("worst"),
-        )
-    )
+    fresh = per_time.where(F.col("n") > 0).drop("n")
+    # The window state: (city, time) aggregates merged and pruned to the window.
     prev_state = _previous(spark, f"{state_dir}/window", epoch_id, ALERT_STATE)
     merged = fresh if prev_state is None else fresh.unionByName(prev_state)
     state = (
@@ -285,7 +296,7 @@ def _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, valu
         )
     )
     state_v = versioned.publish(state, f"{state_dir}/window", tag=tag)
-    # 3. The alerts of the current window; their version marks the batch as done.
+    # The alerts of the current window; their version marks the batch as done.
     window = spark.read.schema(ALERT_STATE).parquet(state_v.path)
     alerts = (
         window.groupBy("city")

@@ -21,12 +21,18 @@ from smogline.sources.tables import read_station_details, read_station_pages, ta
 from smogline.streaming import jobs
 
 
+# Files per micro-batch: bounds each batch on a large backlog.
+FILES_PER_TRIGGER = 1000
+
+
 def _root(spark: SparkSession, name: str, tables_dir: str) -> str:
     return output_dir(spark, "streams", name, run_key(tables_dir))
 
 
 def _measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.read_stream(spark, table_path(tables_dir, "measurements"), schemas.MEASUREMENTS)
+    return jobs.read_stream(
+        spark, table_path(tables_dir, "measurements"), schemas.MEASUREMENTS, FILES_PER_TRIGGER
+    )
 
 
 def _run_complete(spark, name, tables_dir, state, shape=None) -> DataFrame:
@@ -80,7 +86,9 @@ def _static_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day pages flattened into the daily table as they land, exactly once across restarts."""
     root = _root(spark, "daily_ingest", tables_dir)
-    days = jobs.read_stream(spark, table_path(tables_dir, "sensor_days"), schemas.SENSOR_DAYS)
+    days = jobs.read_stream(
+        spark, table_path(tables_dir, "sensor_days"), schemas.SENSOR_DAYS, FILES_PER_TRIGGER
+    )
     rows = jobs.daily_ingest_rows(days, _static_sensors(spark, tables_dir))
     jobs.start_append(rows, f"{root}/daily", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/daily").select(*catalog_ops.DAILY_COLUMNS)
@@ -89,7 +97,9 @@ def streaming_daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_clean_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines cleaned into local-time rows as they arrive, exactly once across restarts."""
     root = _root(spark, "clean", tables_dir)
-    export = jobs.read_stream(spark, table_path(tables_dir, "daily_export"), schemas.DAILY_EXPORT)
+    export = jobs.read_stream(
+        spark, table_path(tables_dir, "daily_export"), schemas.DAILY_EXPORT, FILES_PER_TRIGGER
+    )
     rows = jobs.clean_rows(export, _static_sensors(spark, tables_dir))
     jobs.start_append(rows, f"{root}/clean", f"{root}/checkpoint").awaitTermination()
     return spark.read.schema(schemas.CLEAN).parquet(f"{root}/clean")
