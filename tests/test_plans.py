@@ -80,3 +80,15 @@ def test_catalogue_is_broadcast_only_under_its_bound(spark, tables_dirs):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large
+
+
+@pytest.mark.parametrize("which", ["rank_windowed", "recent", "trailing"])
+def test_other_windows_reach_the_scan(m, which):
+    end = ops.anchor_of(m)
+    df = {
+        "rank_windowed": lambda: ops.rank_cities(m, days=7, end=end),
+        "recent": lambda: ops.recent_exceedances(m, end=end),
+        "trailing": lambda: ops.trailing_window(m, end=end),
+    }[which]()
+    pushed = [line for line in plan(df).splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(timestamp" in pushed
