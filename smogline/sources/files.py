@@ -11,9 +11,9 @@ text unescaped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss"
@@ -30,9 +30,48 @@ _CSV_OPTIONS = {
 }
 
 
+# A text field is quoted when it holds a delimiter, a quote or a line break,
+# starts or ends with white space, or is empty (so that it is not NULL).
+_NEEDS_QUOTES = r'[",\r\n]|^\s|\s$'
+
+
+def _csv_field(c: Column, data_type) -> Column:
+    if isinstance(data_type, StringType):
+        quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+        text = F.when(c.rlike(_NEEDS_QUOTES) | (c == F.lit("")), quoted).otherwise(c)
+    elif isinstance(data_type, TimestampNTZType):
+        text = F.date_format(c, CSV_TIMESTAMP)
+    else:
+        text = c.cast("string")
+    return F.coalesce(text, F.lit(""))
+
+
+def csv_lines(df: DataFrame) -> DataFrame:
+    """Each row rendered as one CSV line, in ``df``'s column order; the column is named by the header."""
+    header = ",".join(df.columns)
+    fields = [_csv_field(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    return df.select(F.concat_ws(",", *fields).alias(header))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a CSV folder with a header row, in its column order."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    """Write ``df`` as a CSV folder with a header row, in its column order.
+
+    Lines are rendered by :func:`csv_lines` and written as they are (the
+    writer's own separator and quote are set to characters that never
+    occur), so quoting follows the rule above and NULL stays an empty field.
+    """
+    (
+        csv_lines(df)
+        .write.mode(mode)
+        .option("header", "true")
+        .option("sep", "\u0001")
+        .option("quote", "")
+        .option("escapeQuotes", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
 
 
 # Marks a quoted empty field while reading, to tell it from an empty (NULL) one.

@@ -37,6 +37,19 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(AWKWARD, key=repr)
 
 
+def test_csv_quotes_only_where_needed(spark, scratch):
+    df = spark.createDataFrame(AWKWARD, schemas.CLEAN).coalesce(1)
+    path = os.path.join(scratch, "quoting")
+    files.write_csv(df, path)
+    text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path) if f.endswith(".csv"))
+    lines = set(text.splitlines())
+    assert '1,10,"Ankara - Sincan, Merkez",2022-03-10 00:00:00,12.5' in lines
+    assert '2,20,"İzmir - ""Konak""",2016-01-15 00:00:00,0.0' in lines
+    assert '3,30,"  Bursa  ",2017-01-01 23:59:59,-4.0' in lines
+    assert '5,50,"",2021-06-01 00:00:00,1000.0' in lines
+    assert '6,60,,2021-06-02 00:00:00,3.25' in lines
+
+
 def test_csv_read_binds_by_name(spark, scratch):
     df = spark.createDataFrame(AWKWARD, schemas.CLEAN).select("value", "timestamp", "location_name", "location_id", "sensor_id")
     path = os.path.join(scratch, "reordered")
