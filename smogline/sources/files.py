@@ -1,8 +1,10 @@
 """CSV and JSON exports that read back exactly what they wrote.
 
-CSV: a header, ``"`` as both quote and escape (so quotes are doubled),
-blanks at field edges kept, NULL as an empty field and an empty string as
-``""`` (Spark's default for writing). Columns are bound by name on read, never by position.
+CSV: a header; a field is quoted when it holds a comma, a quote or a line
+break, has blanks at an edge, or is the empty string, and quotes inside are
+doubled; NULL is an empty field. Timestamps are written as
+``yyyy-MM-dd HH:mm:ss``. Columns are bound by name on read, never by
+position.
 
 JSON: one object per line, NULL fields written as ``null`` rather than
 left out, local timestamps as ISO-8601 text without an offset, non-ASCII
