@@ -54,6 +54,7 @@ def approx_station_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_catalog_frame(spark: SparkSession, tables_dir: str, max_locations: int | None = None) -> DataFrame:
+    """The sensor catalogue, unpublished."""
     return catalog.sensor_catalog(
         read_station_pages(spark, tables_dir),
         read_station_details(spark, tables_dir),
