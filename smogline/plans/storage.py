@@ -142,9 +142,8 @@ LATEST_RECORD = T.StructType(
 def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve the latest reading per station as JSON records and return them read back."""
     records = latest.latest_per_location(read_measurements(spark, tables_dir))
-    target = f"{output_dir(spark, 'exports', 'latest_json')}/{versioned.new_version_name()}"
-    files.write_json(records, target)
-    return files.read_json(spark, target, LATEST_RECORD)
+    records = records.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LATEST_RECORD.fields])
+    return files.publish_json(records, output_dir(spark, "exports", "latest_json"))
 
 
 def dedupe_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -158,3 +158,17 @@ def read_text_table(spark: SparkSession, path: str, columns: list[str]) -> DataF
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     return text.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns])
+
+
+def publish_json(df: DataFrame, table_dir: str) -> DataFrame:
+    """Publish ``df`` as JSON records in a new committed version; return them read back.
+
+    Readers of ``table_dir`` see the new records only once every file is
+    written (see :mod:`smogline.sources.versioned`).
+    """
+    from smogline.sources import versioned
+
+    target = f"{table_dir.rstrip('/')}/{versioned.new_version_name()}"
+    write_json(df, target)
+    versioned.mark_committed(df.sparkSession, target)
+    return read_json(df.sparkSession, target, df.schema)

@@ -52,7 +52,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def _mark_committed(spark: SparkSession, version_dir: str) -> None:
+def mark_committed(spark: SparkSession, version_dir: str) -> None:
     fs, marker = _filesystem(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
 
@@ -129,7 +129,7 @@ def publish(
             validate(stats)
         except ValueError as exc:
             raise ValidationError(f"version {target} refused: {exc}") from exc
-    _mark_committed(spark, target)
+    mark_committed(spark, target)
     return Published(target, stats)
 
 
