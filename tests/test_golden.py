@@ -198,3 +198,19 @@ def test_city_edge_cases(spark):
     df = spark.createDataFrame([(n,) for n in names], "location_name string")
     got = [r[0] for r in df.select(city_of()).collect()]
     assert got == ["a", "", "abc", "", None, "a-b", "x", "a", "", "İzmir"]
+
+
+def test_worst_reading_tie_breaks(spark):
+    # Readings made up for the test: equal maxima in each city.
+    rows = [
+        (30, 1, 1, "A - x", 90.0, D(2022, 1, 2)),
+        (20, 1, 2, "A - y", 90.0, D(2022, 1, 3)),  # later time wins
+        (10, 1, 3, "A - z", 90.0, None),           # a NULL time loses
+        (5, 1, 4, "B - x", 40.0, D(2022, 1, 1)),
+        (4, 1, 5, "B - y", 40.0, D(2022, 1, 1)),   # same time: the smaller id wins
+        (3, 1, 6, "C", 1000.0, D(2022, 1, 1)),     # at the cap: not a candidate
+        (2, 1, 6, "C", 7.0, None),
+    ]
+    m = spark.createDataFrame(rows, MEASUREMENTS)
+    got = {r["city"]: (r["id"], r["value"]) for r in ops.worst_reading_per_city(m).collect()}
+    assert got == {"A": (20, 90.0), "B": (4, 40.0), "C": (2, 7.0)}
