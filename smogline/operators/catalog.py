@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import city_of
+from smogline.operators.quality import HLL_LG_K, approx_distinct
 
 DEFAULT_POLLUTANT = "pm10"
 OK = 200
@@ -47,18 +48,14 @@ def station_profile(pages: DataFrame) -> DataFrame:
     )
 
 
-def approx_station_profile(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """The station profile with HyperLogLog++ estimates instead of exact distinct counts."""
+def approx_station_profile(pages: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """The station profile with HyperLogLog estimates instead of exact distinct counts."""
     kept = listed_with_coordinates()
     return pages.agg(
         F.count(F.lit(1)).alias("raw_count"),
         F.count_if(kept).alias("kept_count"),
-        F.approx_count_distinct(F.when(kept, F.col("location_id")), rsd)
-        .cast("double")
-        .alias("approx_distinct_ids"),
-        F.approx_count_distinct(F.when(kept, F.col("locality")), rsd)
-        .cast("double")
-        .alias("approx_distinct_cities"),
+        approx_distinct(F.when(kept, F.col("location_id")), lg_config_k).alias("approx_distinct_ids"),
+        approx_distinct(F.when(kept, F.col("locality")), lg_config_k).alias("approx_distinct_cities"),
     )
 
 

@@ -21,6 +21,15 @@ from smogline.operators.window import Anchor, anchor_column, check_days, window_
 FACT_COLUMNS = ["sensor_id", "location_id", "location_name", "value", "timestamp"]
 
 
+# Buckets of the HyperLogLog sketches, as a power of two: about 0.8 % standard error.
+HLL_LG_K = 14
+
+
+def approx_distinct(c, lg_config_k: int = HLL_LG_K):
+    """Estimated count of distinct non-NULL values of ``c`` (a DataSketches HLL), as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
+
+
 def station_coverage(m: DataFrame) -> DataFrame:
     """Per station: first and last time, readings, non-null values and distinct local days."""
     return m.groupBy("location_id").agg(
@@ -144,14 +153,16 @@ def city_variants(m: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_sensors(m: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per city: exact row count and a HyperLogLog++ estimate of distinct sensors.
+def approx_distinct_sensors(m: DataFrame, lg_config_k: int = HLL_LG_K) -> DataFrame:
+    """Per city: exact row count and a HyperLogLog estimate of distinct sensors.
 
-    ``rsd`` is the relative standard deviation of the estimate.
+    DataSketches HLL with ``2**lg_config_k`` buckets (relative standard
+    error about 0.8 % at the default); small counts are exact. Sketches are
+    mergeable, so per-partition sketches combine without a distinct shuffle.
     """
     return m.groupBy(city_of().alias("city")).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("sensor_id", rsd).cast("double").alias("approx_sensors"),
+        approx_distinct(F.col("sensor_id"), lg_config_k).alias("approx_sensors"),
     )
 
 

@@ -118,3 +118,18 @@ def test_station_coverage_and_stale(spark):
     assert cov[None] == (D(2022, 3, 2), D(2022, 3, 2), 1, 1, 1)
     stale = {r["location_id"]: r["last_ts"] for r in ops.stale_locations(m).collect()}
     assert stale == {10: D(2022, 3, 1, 6)}
+
+
+def test_approx_distinct_sensors_large_cardinality(spark):
+    from pyspark.sql import functions as F
+
+    # Generated readings: 60,000 distinct sensors over three cities, each sensor twice.
+    ids = spark.range(120_000).select(
+        (F.col("id") % 60_000).alias("sensor_id"),
+        F.element_at(F.array(F.lit("A - x"), F.lit("B - y"), F.lit("C - z")), (F.col("id") % 3 + 1).cast("int")).alias("location_name"),
+    )
+    m = ids.select(F.col("sensor_id").alias("id"), "sensor_id", F.lit(1).cast("bigint").alias("location_id"),
+                   "location_name", F.lit(1.0).alias("value"), F.lit(None).cast("timestamp_ntz").alias("timestamp"))
+    exact = {r[0]: r[1] for r in m.groupBy(F.substring_index("location_name", " - ", 1)).agg(F.count_distinct("sensor_id")).collect()}
+    for r in ops.approx_distinct_sensors(m).collect():
+        assert abs(r["approx_sensors"] - exact[r["city"]]) <= 0.05 * exact[r["city"]]
