@@ -16,6 +16,9 @@ Layout:
 - ``operators``: DataFrame-to-DataFrame functions, one per question.
 - ``plans``: jobs over a folder of tables: ``job(spark, tables_dir)``.
 - ``streaming``: Structured Streaming versions of the live jobs.
+
+Run a job from the command line with ``python -m smogline JOB TABLES_DIR``
+(``--list`` shows them all).
 """
 
 __version__ = "0.2.0"
