@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from smogline.llm.components import connected_components
 from smogline.llm.storage import saved
-from smogline.llm.words import mix, shingle_sets
+from smogline.llm.words import mix, portions, shingle_sets
 
 SMALL = 48  # sets up to this size meet by pairs of their first shingles
 _FILTER_BITS = 1 << 24
@@ -34,13 +34,13 @@ def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _levels(n: int, percent: int) -> Iterator[int]:
     """Largest set size of every level at which a set of ``n`` can meet a partner of its size or more."""
-    top, size = n * 100 // percent, SMALL * 3 // 2
+    top, size = n * 100 // percent, SMALL * 5 // 4
     while size < n:
-        size = size * 3 // 2
+        size = size * 5 // 4
     if top > SMALL:
         yield size
         while size < top:
-            size = size * 3 // 2
+            size = size * 5 // 4
             yield size
 
 
@@ -62,14 +62,14 @@ def block_keys(x: np.ndarray, percent: int) -> np.ndarray:
     if n * 100 // percent == n:
         return x[:0]  # only an equal set is similar enough
     keys = [_first_pairs(x, percent, 0)] if n <= SMALL else []
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(x, out=sums[1:])
     for size in _levels(n, percent):
         most = 2 * size * (100 - percent) // (100 + percent)
         slices = most + 2 + most * 35 // 100
-        at = (((x >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
-        heavy = np.diff(np.append(starts, n)) > 1
-        sums = np.add.reduceat(mix(x), starts)
-        keys.append(mix(sums[heavy] + np.uint64(size)))
+        at = np.append(np.searchsorted(x, np.arange(slices, dtype=np.uint64) * np.uint64(2**64 // slices)), n)
+        heavy = at[1:] - at[:-1] > 1
+        keys.append(mix(sums[at[1:][heavy]] - sums[at[:-1][heavy]] + np.uint64(size)))
         if slices - heavy.sum() >= slices - most:
             keys.append(_first_pairs(x, percent, size))
     return np.concatenate(keys) if keys else x[:0]
@@ -77,21 +77,10 @@ def block_keys(x: np.ndarray, percent: int) -> np.ndarray:
 
 def _keyed(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            keys, rows, total = [], [], 0
-            for k, x in enumerate(shingle_sets(batch.column(1), width)):
-                own = block_keys(x, percent)
-                keys.append(own)
-                rows.append((ids[k], len(x), len(own)))
-                total += len(own)
-                if total > 500_000 or k == len(ids) - 1:
-                    doc, size, times = (np.array(c, np.int64) for c in zip(*rows, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(doc, times)), pa.array(np.repeat(size, times))],
-                        ["key", "doc", "size"],
-                    )
-                    keys, rows, total = [], [], 0
+        for batch in portions(batches):
+            keys = [block_keys(x, percent) for x in shingle_sets(batch.column(1), width)]
+            docs = np.repeat(batch.column(0).to_numpy(), [len(own) for own in keys])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(docs)], ["key", "doc"])
 
     return run
 
@@ -99,8 +88,8 @@ def _keyed(width: int, percent: int):
 def _with_sets(width: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(np.frombuffer(wanted.value, np.uint8))
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        for batch in portions(batches):
+            ids = batch.column(0).to_numpy()
             keep = bits[_slot(ids)]
             sizes, prints, sets = [], [], []
             for k, x in enumerate(shingle_sets(batch.column(1), width)):
@@ -152,7 +141,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc IS NOT NULL")
-    keys = docs.mapInArrow(_keyed(width, percent), "key long, doc long, size long")
+    keys = docs.mapInArrow(_keyed(width, percent), "key long, doc long")
     least = F.expr("min(doc) OVER (PARTITION BY key)")
     most = F.expr("max(doc) OVER (PARTITION BY key)")
     blocks = saved(

@@ -39,6 +39,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; on short arrays much faster than ``np.unique``."""
+    x = np.sort(x)
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 class SpanHashes:
     """Hashes of spans of one byte buffer."""
 
@@ -63,6 +69,13 @@ def text_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
         yield data[start:end]
 
 
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows, which bounds what is computed at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def joined(texts: pa.Array, size: int = 1 << 18) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Texts in runs of about ``size`` bytes: first row, buffer, and each text's start.
 
@@ -115,7 +128,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         bounds = np.searchsorted(starts, begins)
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if b - a >= width:
-                yield np.unique(shingles[a : b - width + 1])
+                yield distinct(shingles[a : b - width + 1])
             elif b > a:
                 few = np.append(words[a:b], np.uint64(b - a)) * np.append(weights[: b - a], weights[width])
                 yield mix(few.sum(dtype=np.uint64, keepdims=True))
