@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import fingerprints, jaccard
+from smogline.llm import crossentropy, fingerprints, jaccard, quality, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,26 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more every document resembles the good, clean documents than the whole corpus."""
+    target = _table(spark, tables_dir, "labels").where("quality = 1 AND toxic = 0")
+    return crossentropy.cross_entropy_difference(_table(spark, tables_dir, "documents"), target)
+
+
+def ordinary_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents whose perplexity under a model of trusted text is usual for their language."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return quality.perplexity_scores(_table(spark, tables_dir, "documents"), trusted).where("keep")
+
+
+#: One labelled document in five is kept from training, to measure accuracy on.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labelled documents that aren't held out."""
+    labels = _table(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}")
+    scores = toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), labels)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted")
