@@ -5,8 +5,8 @@ is an entry of its product with its transpose. The product is taken in blocks.
 A block holds the documents that agree on a whole slice of their shingles, and
 slices are cut so finely, by the set sizes, that two documents similar enough
 always agree on one. A shingle that very many documents share thus puts no two of
-them into a block. Pairs whose sizes rule the similarity out are discarded before
-their overlap is counted.
+them into a block. Within a block, overlaps are accumulated over ranges of columns,
+and pairs that stay below the overlap their sizes call for are discarded.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from smogline.llm.words import mix, portions, shingle_sets
 
 SMALL = 48  # sets up to this size meet by pairs of their first shingles
 _FILTER_BITS = 1 << 24
+_TILE_DOCS, _TILE_SHINGLES, _COLUMNS = 1000, 1_000_000, 2048
 
 
 @lru_cache(maxsize=4096)
@@ -113,16 +115,63 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(batch.column(0).to_numpy())))], ["slot"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are similar enough."""
-    of = lambda name: sets.selectExpr(f"doc AS {name}", f"size AS {name}_size", f"shingles AS {name}_shingles")
-    both = (
-        pairs.join(of("a"), "a")
-        .join(of("b"), "b")
-        .where(f"100 * least(a_size, b_size) >= {percent} * greatest(a_size, b_size)")
-        .withColumn("common", F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long"))
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Numbers of common shingles of all pairs: the product of the incidence matrix with its transpose, by column blocks."""
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    rows = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order]
+    new = np.append(True, np.diff(shingles[order]) != 0)
+    column = np.cumsum(new) - 1
+    shared = np.bincount(column) > 1
+    kept = shared[column]
+    rows, column = rows[kept], (np.cumsum(shared) - 1)[column[kept]]
+    overlaps = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [start, start + _COLUMNS])
+        block = np.zeros((len(sets), _COLUMNS), np.float32)
+        block[rows[a:b], column[a:b] - start] = 1
+        overlaps += block @ block.T
+    return overlaps
+
+
+def _links(percent: int):
+    def run(members: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, family in members.groupby("family"):
+            doc, size = family["doc"].to_numpy(), family["size"].to_numpy()
+            common = _overlaps(family["shingles"].tolist())
+            linked = 100 * common >= percent * (size[:, None] + size[None, :] - common)
+            least = np.argsort(np.argsort(doc))
+            while True:  # each document takes the least label among its links, until none changes
+                less = np.minimum(least, np.where(linked, least[None, :], len(doc)).min(axis=1))
+                if (less == least).all():
+                    break
+                least = less
+            found.append(pd.DataFrame({"a": doc, "b": np.sort(doc)[least]}))
+        found = pd.concat(found)
+        return found[found.a != found.b]
+
+    return run
+
+
+def _similar(members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar members of every family.
+
+    ``members``: ``family``, ``doc``, ``size``, ``shingles``. Small families share a task. A large one is
+    cut into tiles, and each pair of tiles is a task of its own.
+    """
+    total = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("size").alias("n"))
+    tiles = total.selectExpr("family", f"CAST(ceil(greatest(docs / {_TILE_DOCS}, n / {_TILE_SHINGLES})) AS INT) AS tiles", "n")
+    packs = 1 + (total.agg(F.sum("n")).first()[0] or 0) // _TILE_SHINGLES
+    own = "pmod(xxhash64(doc), tiles)"
+    placed = members.join(tiles.drop("n"), "family").selectExpr(
+        "family", "doc", "size", "shingles",
+        f"CASE WHEN tiles = 1 THEN pmod(xxhash64(family), {packs}) ELSE family END AS pack",
+        f"explode(CASE WHEN tiles = 1 THEN array(named_struct('i', -1L, 'j', -1L)) ELSE"
+        f" transform(sequence(0L, tiles - 1L), t -> named_struct('i', least(t, {own}), 'j', greatest(t, {own}))) END) AS tile",
     )
-    return both.where(f"100 * common >= {percent} * (a_size + b_size - common)").select("a", "b")
+    placed = placed.selectExpr("family", "doc", "size", "shingles", "pack", "tile.i AS i", "tile.j AS j")
+    return placed.groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
@@ -135,45 +184,26 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and blank texts have none and link with nothing. Rows with a null id are left out,
     repeated rows stay, and other columns are ignored.
 
-    Blocks first compare each document with the smallest id it meets. Only blocks
-    that still hold several components then compare the pairs across these, so a
-    large group of copies costs one comparison a document.
+    Blocks that have documents in common make a family. Copies with equal sets stand
+    for one document there, and only links that join components leave a family.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc IS NOT NULL")
     keys = docs.mapInArrow(_keyed(width, percent), "key long, doc long")
-    least = F.expr("min(doc) OVER (PARTITION BY key)")
-    most = F.expr("max(doc) OVER (PARTITION BY key)")
-    blocks = saved(
-        keys.withColumns({"least": least, "most": most}).where("least < most").select("key", "doc", "least"), "blocks"
-    )
-    slots = blocks.select("doc").distinct().mapInArrow(_slots, "slot long").distinct().toPandas().slot.to_numpy()
+    met = saved(keys.selectExpr("doc AS a", "min(doc) OVER (PARTITION BY key) AS b").where("a != b").distinct(), "met")
+    families = saved(connected_components(met), "families")
+    slots = families.select("node").mapInArrow(_slots, "slot long").distinct().toPandas().slot.to_numpy()
     bits = np.zeros(_FILTER_BITS, bool)
     bits[slots] = True
     wanted = spark.sparkContext.broadcast(np.packbits(bits).tobytes())
     sets = saved(docs.mapInArrow(_with_sets(width, wanted), "doc long, size long, print binary, shingles array<long>"), "sets")
 
-    equal = sets.where("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"))
-    copies = saved(sets.select("doc", "print").join(equal, "print").where("doc != first").selectExpr("doc AS a", "first AS b").distinct(), "copies")
-    blocks = blocks.join(copies.selectExpr("a AS doc").distinct(), "doc", "left_anti")
-    met = blocks.groupBy("doc").agg(F.min("least").alias("b")).where("doc != b").selectExpr("doc AS a", "b")
-    usable = sets.where("shingles IS NOT NULL").dropDuplicates(["doc"])
-    links = saved(_linked(met, usable, percent), "near")
-    found = saved(connected_components(copies.union(links)), "found")
-
-    placed = blocks.select("key", "doc").join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_rows = saved(placed.join(mixed, "key"), "open")
-    across = (
-        open_rows.selectExpr("key", "doc AS a", "component AS ca")
-        .join(open_rows.selectExpr("key", "doc AS b", "component AS cb"), "key")
-        .where("ca < cb")
-        .select("a", "b")
-        .distinct()
-    )
-    more = saved(_linked(across.join(met.selectExpr("b AS a", "a AS b"), ["a", "b"], "left_anti"), usable, percent), "near")
-    if not more.isEmpty():
-        found = connected_components(copies.union(links).union(more))
+    first = sets.where("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = saved(sets.select("doc", "print").join(first, "print").where("doc != first").selectExpr("doc AS a", "first AS b").distinct(), "copies")
+    different = families.selectExpr("node AS doc", "component AS family").join(copies.selectExpr("a AS doc"), "doc", "left_anti")
+    members = sets.where("shingles IS NOT NULL").select("doc", "size", "shingles").join(different, "doc")
+    links = _similar(members, percent)
+    found = connected_components(copies.union(links))
     return (
         sets.select("doc", "size")
         .join(found.withColumnRenamed("node", "doc"), "doc", "left")
