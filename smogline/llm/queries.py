@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import crossentropy, fingerprints, jaccard, quality, toxicity
+from smogline.llm import crossentropy, fingerprints, jaccard, personal, quality, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}")
     scores = toxicity.toxicity_scores(_table(spark, tables_dir, "documents"), labels)
     return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "CAST(score >= 0.5 AS INT) AS predicted")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card and phone numbers."""
+    found = personal.personal_data(_table(spark, tables_dir, "documents"))
+    counts = [F.regexp_count("spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
