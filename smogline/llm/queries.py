@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import crossentropy, fingerprints, jaccard, personal, quality, toxicity
+from smogline.llm import crossentropy, fingerprints, jaccard, mixing, packing, personal, quality, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,3 +59,19 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal.personal_data(_table(spark, tables_dir, "documents"))
     counts = [F.regexp_count("spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+#: Target shares of the languages in the training mix.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often every document goes into the training mix for its languages to reach their shares."""
+    docs = _table(spark, tables_dir, "documents")
+    labelled = mixing.labelled_sample(docs, _table(spark, tables_dir, "labels"), "lang")
+    return mixing.mixing_rates(docs, labelled, LANGUAGE_SHARES)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens, placed in training sequences of 1,024."""
+    return packing.packed_documents(_table(spark, tables_dir, "documents"))
