@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, personal, quality, toxicity
+from smogline.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, personal, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, out of all others."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of every document without the passages of 400 bytes that the corpus holds elsewhere too."""
+    kept = repeats.without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

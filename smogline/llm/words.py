@@ -56,6 +56,11 @@ class SpanHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
 
+    def windows(self, length: int) -> np.ndarray:
+        """The hash of every span of ``length`` bytes, by its start."""
+        spans = self._sums[length:] - self._sums[:-length]
+        return mix(spans * self._inverse[: len(spans)])
+
 
 def text_bytes(texts: pa.Array) -> Iterator[np.ndarray]:
     """Each text's UTF-8 bytes, without copying; null is empty."""
