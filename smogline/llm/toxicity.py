@@ -191,16 +191,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30
     return weights
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", keep_rows: bool = False
+) -> DataFrame:
     """Every document's id and ``score``: 0 to 1, higher for texts more likely toxic.
 
+    With ``keep_rows`` the columns of ``docs`` come instead of the id, in a struct ``row``.
+
     ``labels`` (``id_col``, ``label_col`` 0 or 1) name the documents to learn from. At most
     ``TRAINING_DOCS`` of them, the same ones on every run, are used. Only the text decides
     a score. Null and empty texts are scored like any text without toxic words; rows with
     null ids are scored too. Without toxic examples every score is 0.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string").alias("text")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]) if keep_rows else F.col(id_col)
+    out, name = docs.select(row.alias("doc"), text), "row" if keep_rows else id_col
+    docs = docs.select(F.col(id_col).alias("doc"), text)
     model = log_probabilities(count_grams(docs.select(F.lit(0).alias("kind"), "text"), FOLDED).get(0, np.zeros(SYMBOLS**ORDER, np.int64)))
     language = spark.sparkContext.broadcast(model)
 
@@ -246,6 +253,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                 score = np.zeros(len(texts))
             else:
                 score = 1 / (1 + np.exp(-np.clip(found.value.evidence(_restored(texts, restore)) @ weights, -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], [id_col, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], [name, "score"])
 
-    return docs.mapInArrow(scored, f"`{id_col}` {dict(docs.dtypes)['doc']}, score double")
+    return out.mapInArrow(scored, f"`{name}` {dict(out.dtypes)['doc']}, score double")
