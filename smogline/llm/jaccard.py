@@ -154,24 +154,25 @@ def _links(percent: int):
     return run
 
 
-def _similar(members: DataFrame, percent: int) -> DataFrame:
+def _similar(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar members of every family.
 
-    ``members``: ``family``, ``doc``, ``size``, ``shingles``. Small families share a task. A large one is
-    cut into tiles, and each pair of tiles is a task of its own.
+    ``sets``: ``doc``, ``size``, ``shingles``; ``families``: ``doc``, ``family``. Small families share a task. A
+    large one is cut into tiles, and each pair of tiles is a task of its own. Places are
+    worked out on ids and sizes, so that the sets themselves move only once.
     """
+    members = sets.select("doc", "size").join(families, "doc")
     total = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("size").alias("n"))
-    tiles = total.selectExpr("family", f"CAST(ceil(greatest(docs / {_TILE_DOCS}, n / {_TILE_SHINGLES})) AS INT) AS tiles", "n")
+    tiles = total.selectExpr("family", f"CAST(ceil(greatest(docs / {_TILE_DOCS}, n / {_TILE_SHINGLES})) AS INT) AS tiles")
     packs = 1 + (total.agg(F.sum("n")).first()[0] or 0) // _TILE_SHINGLES
     own = "pmod(xxhash64(doc), tiles)"
-    placed = members.join(tiles.drop("n"), "family").selectExpr(
-        "family", "doc", "size", "shingles",
+    places = families.join(tiles, "family").selectExpr(
+        "family", "doc",
         f"CASE WHEN tiles = 1 THEN pmod(xxhash64(family), {packs}) ELSE family END AS pack",
-        f"explode(CASE WHEN tiles = 1 THEN array(named_struct('i', -1L, 'j', -1L)) ELSE"
-        f" transform(sequence(0L, tiles - 1L), t -> named_struct('i', least(t, {own}), 'j', greatest(t, {own}))) END) AS tile",
+        f"inline(CASE WHEN tiles = 1 THEN array(named_struct('i', -1L, 'j', -1L)) ELSE"
+        f" transform(sequence(0L, tiles - 1L), t -> named_struct('i', least(t, {own}), 'j', greatest(t, {own}))) END)",
     )
-    placed = placed.selectExpr("family", "doc", "size", "shingles", "pack", "tile.i AS i", "tile.j AS j")
-    return placed.groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
+    return sets.join(places, "doc").groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
@@ -201,8 +202,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = sets.where("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = saved(sets.select("doc", "print").join(first, "print").where("doc != first").selectExpr("doc AS a", "first AS b").distinct(), "copies")
     different = families.selectExpr("node AS doc", "component AS family").join(copies.selectExpr("a AS doc"), "doc", "left_anti")
-    members = sets.where("shingles IS NOT NULL").select("doc", "size", "shingles").join(different, "doc")
-    links = _similar(members, percent)
+    links = _similar(sets.where("shingles IS NOT NULL").select("doc", "size", "shingles"), different, percent)
     found = connected_components(copies.union(links))
     return (
         sets.select("doc", "size")
