@@ -185,6 +185,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and blank texts have none and link with nothing. Rows with a null id are left out,
     repeated rows stay, and other columns are ignored.
 
+    ``percent`` should be 85 or more: below that, ever more sets need pairs of shingles as keys.
     Blocks that have documents in common make a family. Copies with equal sets stand
     for one document there, and only links that join components leave a family.
     """
