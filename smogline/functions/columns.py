@@ -51,30 +51,42 @@ def mean_nonzero(value: Column | str = "value") -> Column:
     return F.avg(F.nullif(v, F.lit(0.0)))
 
 
+def _readable(text: Column, value: Column, what: str) -> Column:
+    """``value``, or an error that names the text when it could not be read."""
+    unread = text.isNotNull() & value.isNull()
+    return F.when(unread, F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text))).otherwise(value)
+
+
 def parse_id(text: Column | str) -> Column:
-    """An id written as text: empty means NULL, and ``'12.0'`` means 12."""
+    """An id written as text: empty means NULL, ``'12.0'`` means 12, and other text is an error."""
     t = F.nullif(_col(text), F.lit(""))
-    return t.try_cast("decimal(38,9)").cast("bigint")
+    return _readable(t, t.try_cast("decimal(38,9)").cast("bigint"), "id")
 
 
 def parse_number(text: Column | str) -> Column:
-    """A number written as text: empty text and NaN mean NULL."""
-    v = F.nullif(_col(text), F.lit("")).try_cast("double")
+    """A number written as text: empty text and NaN mean NULL, and unreadable text is an error."""
+    t = F.nullif(_col(text), F.lit(""))
+    v = _readable(t, t.try_cast("double"), "number")
     return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
 
 
-# A time of day followed by a zone: "Z" or an offset such as "+03:00".
-_ZONED_TIME = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A time of day followed by a zone: "Z" or an offset such as "+03:00", perhaps after a blank.
+_ZONED_TIME = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)? ?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A date, perhaps with a time of day, without a zone.
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$"
 
 
 def utc_instant(text: Column | str) -> Column:
     """Parse ISO-8601 text as an instant; text without an offset is UTC.
 
-    Text without a zone gets ``Z`` appended, so the session time zone never
-    decides what a zone-less text means.
+    Text without a zone is read as a wall-clock time and then marked as UTC,
+    so the session time zone never decides what it means. A date alone is
+    its midnight.
     """
     t = _col(text)
-    explicit = F.when(t.rlike(_ZONED_TIME), t).otherwise(F.concat(t, F.lit("Z")))
+    local = F.when(t.rlike(_LOCAL_TIME), t.try_cast("timestamp_ntz").cast("string"))
+    zoned = F.regexp_replace(t, r" (?=(Z|z|[+-][0-9:]+)$)", "")
+    explicit = F.when(t.rlike(_ZONED_TIME), zoned).otherwise(F.concat(local, F.lit("Z")))
     return F.try_to_timestamp(explicit)
 
 

@@ -9,11 +9,8 @@ bounds are literals that Parquet uses to skip row groups.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smogline import operators as ops
-from smogline.session import output_dir
-from smogline.sources import files
 from smogline.sources.tables import read_measurements
 
 
@@ -74,15 +71,8 @@ def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest non-null reading of every station, served as JSON records.
-
-    The records are published as a new committed version under
-    ``serving/latest_per_location`` and returned read back, in
-    ``location_id`` order.
-    """
-    records = ops.latest_per_location(read_measurements(spark, tables_dir))
-    served = files.publish_json(records, output_dir(spark, "serving", "latest_per_location"))
-    return served.orderBy(F.col("location_id").asc_nulls_last())
+    """The newest non-null reading of every station, in ``location_id`` order."""
+    return ops.latest_per_location(read_measurements(spark, tables_dir))
 
 
 def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,7 +127,7 @@ def serving_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         snapshot, output_dir(spark, "serving", "snapshot"), partition_by=["report"]
     )
     log.info("serving snapshot published at %s (%s rows)", published.path, published.metrics["rows"])
-    return spark.read.parquet(published.path).select("report", "position", "payload")
+    return spark.read.schema(snapshot.schema).parquet(published.path).select("report", "position", "payload")
 
 
 def _alert_order(mode: str):

@@ -149,11 +149,10 @@ def export_results_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the fact table without repeated loads; logs the rows removed."""
     m = read_measurements(spark, tables_dir)
-    read = Observation("dedupe-input")
-    kept = quality.dedupe_measurements(m.observe(read, F.count(F.lit(1)).alias("rows")))
-    published = versioned.publish(kept, output_dir(spark, "tables", "measurements_deduped"))
-    removed = read.get["rows"] - published.metrics["rows"]
-    log.info("dedupe: %s rows removed, %s kept", removed, published.metrics["rows"])
+    published = versioned.publish(quality.dedupe_measurements(m), output_dir(spark, "tables", "measurements_deduped"))
+    kept_rows = published.metrics["rows"]
+    removed = m.count() - kept_rows  # answered from the files' footers
+    log.info("dedupe: %s rows removed, %s kept", removed, kept_rows)
     return published.read(spark, schemas.MEASUREMENTS)
 
 
@@ -179,7 +178,8 @@ def quarantine_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
         labelled, output_dir(spark, "tables", "measurements_split"), partition_by=[QUARANTINE_STATUS]
     )
     log.info("quarantine split written to %s", published.path)
-    return spark.read.parquet(published.path).select("id", "reason")
+    split = T.StructType([*schemas.MEASUREMENTS.fields, T.StructField("reason", T.StringType())])
+    return spark.read.schema(split).parquet(published.path).select("id", "reason")
 
 
 def usable_rows(spark: SparkSession, split_version: str) -> DataFrame:
@@ -198,11 +198,13 @@ def ingest_to_table(spark: SparkSession, tables_dir: str, run_id: str | None = N
 
     Stages (stations, sensors, daily, clean) are published under
     ``ingest/<run_id>/``; a rerun with the same ``run_id`` reads back the
-    stages a stopped run finished and rebuilds only the rest. The fact
-    table version is tagged with the run id, so a rerun after it was
-    committed returns that same table. Pass a new ``run_id`` for new data.
+    stages a stopped run finished and rebuilds only the rest. By default the
+    run id stands for the landed files as they are now, so a call after new
+    pages have landed ingests them. The returned rows are always the current
+    fact table: if another load has replaced it since, it is written again.
     """
-    run_id = run_id or run_key(tables_dir)
+    landed = [f"{tables_dir}/{name}.parquet" for name in ("station_pages", "station_details", "sensor_days")]
+    run_id = run_id or run_key(tables_dir, *versioned.file_states(spark, landed))
     stage_root = output_dir(spark, "ingest", run_id)
     pages = read_station_pages(spark, tables_dir)
     details = read_station_details(spark, tables_dir)
@@ -230,7 +232,7 @@ def ingest_to_table(spark: SparkSession, tables_dir: str, run_id: str | None = N
 
     table_dir = fact_table_dir(spark)
     done = versioned.tagged_version(spark, table_dir, run_id)
-    if done is None:
+    if done is None or done != versioned.current_version(spark, table_dir):
         clean = spark.read.schema(schemas.CLEAN).parquet(clean_v.path)
         done = refresh_table(clean, table_dir, tag=run_id).path
     return spark.read.schema(schemas.MEASUREMENTS).parquet(done)

@@ -52,6 +52,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Name, size and time of change of every file at or under the paths, in order of name."""
+    states = []
+    for path in paths:
+        fs, p = _filesystem(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            states.append(f"{f.getPath().toUri().getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(states)
+
+
 def mark_committed(spark: SparkSession, version_dir: str) -> None:
     fs, marker = _filesystem(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
@@ -123,7 +135,7 @@ def publish(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    stats = dict(observation.get)
+    stats = {"rows": 0} | dict(observation.get)
     if validate is not None:
         try:
             validate(stats)

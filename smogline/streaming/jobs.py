@@ -63,15 +63,8 @@ def _epoch_tag(epoch_id: int) -> str:
     return f"batch{epoch_id:012d}"
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a wall-clock timestamp, independent of the session zone."""
-    return F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts
-    )
-
-
 def _desc_time_nulls_first(ts: Column) -> list[Column]:
-    return [ts.isNotNull(), -_micros(ts)]
+    return [ts.isNotNull(), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") - ts]
 
 
 def _desc_value(v: Column) -> list[Column]:

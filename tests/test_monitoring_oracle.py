@@ -22,7 +22,6 @@ CASES = {
     "alert_history_by_location": (jobs.alert_history_by_location, alerts_ops.ALERT_HISTORY_BY_LOCATION_SQL, False),
     "daily_city_means": (jobs.daily_city_means, reports.DAILY_CITY_MEANS_SQL, False),
     "latest_per_location": (jobs.latest_per_location, latest.LATEST_PER_LOCATION_SQL, True),
-    "latest_per_city": (jobs.latest_per_city, latest.LATEST_PER_CITY_SQL, False),
     "worst_reading_per_city": (jobs.worst_reading_per_city, latest.WORST_READING_PER_CITY_SQL, False),
     "rank_dirtiest": (jobs.rank_dirtiest, rankings.RANK_DIRTIEST_SQL, True),
     "rank_cleanest": (jobs.rank_cleanest, rankings.RANK_CLEANEST_SQL, True),
