@@ -2,8 +2,7 @@
 
 Each job reads the fact table with its declared schema and applies one
 operator with the service's defaults. Jobs with a trailing window collect
-the anchor first (one scalar from the ``timestamp`` column), so the window
-bounds are literals that Parquet uses to skip row groups.
+the anchor first (one scalar from the ``timestamp`` column).
 """
 
 from __future__ import annotations

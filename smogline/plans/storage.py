@@ -62,8 +62,9 @@ def with_surrogate_ids(rows: DataFrame, offset: int = 0) -> DataFrame:
 def cluster_by_time(rows: DataFrame) -> DataFrame:
     """Range-partition by ``timestamp`` and sort each partition by it.
 
-    Every file of the written table then covers a narrow time range, so the
-    trailing-window filters skip all but the newest files and row groups.
+    Every file of the written table then covers a narrow time range. Spark does
+    not push comparisons of wall-clock times into Parquet, so this helps readers
+    that do, and compression, but not this library's own window queries.
     Range bounds come from a sample, which keeps partitions balanced even
     when one station reports far more often than the others.
     """
