@@ -20,7 +20,8 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, id_col: str
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
     chosen = target_ids.select(F.col(id_col).alias("doc"), F.lit(1).alias("kind")).distinct()
-    counts = count_grams(docs.join(chosen, "doc", "left").select(F.coalesce("kind", F.lit(0)).alias("kind"), "text"))
+    # A merge join takes any number of target ids, and costs the same share of the corpus at every size.
+    counts = count_grams(docs.join(chosen.hint("merge"), "doc", "left").select(F.coalesce("kind", F.lit(0)).alias("kind"), "text"))
     none = np.zeros(GRAMS, np.int64)
     models = {"target_loss": counts.get(1, none), "background_loss": sum(counts.values(), none)}
     losses = mean_losses(docs, {name: log_probabilities(n) for name, n in models.items()})

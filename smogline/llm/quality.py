@@ -27,7 +27,8 @@ def perplexity_scores(
     """
     docs = docs.select(F.struct(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).alias("doc"), F.col(text_col).cast("string").alias("text"))
     trusted = trusted_ids.select(F.col(id_col).alias("id")).distinct()
-    texts = docs.select(F.col("doc.id").alias("id"), "text").join(trusted, "id").select(F.lit(0).alias("kind"), "text")
+    # A merge join takes any number of trusted ids, and costs the same share of the corpus at every size.
+    texts = docs.select(F.col("doc.id").alias("id"), "text").join(trusted.hint("merge"), "id").select(F.lit(0).alias("kind"), "text")
     model = log_probabilities(count_grams(texts).get(0, np.zeros(GRAMS, np.int64)))
     scored = mean_losses(docs, {"loss": model}).selectExpr("doc.id AS id", "doc.lang AS lang", "n_tokens", "exp(loss) AS perplexity")
     scored = saved(scored, "perplexity")
