@@ -25,6 +25,7 @@ from smogline.llm.storage import saved
 from smogline.llm.words import mix, portions, shingle_sets
 
 SMALL = 48  # sets up to this size meet by pairs of their first shingles
+_TURNS = 8  # ways to slice a set before it falls back on pairs
 _FILTER_BITS = 1 << 24
 _TILE_DOCS, _TILE_SHINGLES, _COLUMNS = 1000, 1_000_000, 2048
 
@@ -52,27 +53,40 @@ def _first_pairs(x: np.ndarray, percent: int, level: int) -> np.ndarray:
     return mix(x[i] * np.uint64(0xD6E8FEB86659FD93) + mix(x[j] + np.uint64(level)))
 
 
+def _slice_keys(x: np.ndarray, slices: int, seed: int) -> np.ndarray:
+    """A key for every one of ``slices`` equal parts of the hash range that holds two of the sorted ``x`` or more."""
+    sums = np.zeros(len(x) + 1, np.uint64)
+    np.cumsum(x, out=sums[1:])
+    at = np.append(np.searchsorted(x, np.arange(slices, dtype=np.uint64) * np.uint64(2**64 // slices)), len(x))
+    heavy = at[1:] - at[:-1] > 1
+    return mix(sums[at[1:][heavy]] - sums[at[:-1][heavy]] + np.uint64(seed))
+
+
 def block_keys(x: np.ndarray, percent: int) -> np.ndarray:
     """Keys such that two different sets at least ``percent`` % similar share one.
 
     ``x`` is sorted. At a level for sets of up to ``size`` shingles, similar sets
     differ in at most ``most`` of them, hence agree on all but ``most`` slices of the
-    hash range. Slices of fewer than two shingles give no key: where a set has too
-    many of those for a sure meeting, it adds pairs of its first shingles.
+    hash range. Slices of fewer than two shingles give no key. A set with more than
+    ``most`` keys is sure to meet its partners; any other hashes its shingles anew and adds
+    the slices of that turn. Of two similar sets, either one is sure in some turn that both
+    take, or both go through all turns and then meet by pairs of their first shingles.
     """
     n = len(x)
     if n * 100 // percent == n:
         return x[:0]  # only an equal set is similar enough
     keys = [_first_pairs(x, percent, 0)] if n <= SMALL else []
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(x, out=sums[1:])
+    turns = [x]
     for size in _levels(n, percent):
-        most = 2 * size * (100 - percent) // (100 + percent)
-        slices = most + 2 + most * 35 // 100
-        at = np.append(np.searchsorted(x, np.arange(slices, dtype=np.uint64) * np.uint64(2**64 // slices)), n)
-        heavy = at[1:] - at[:-1] > 1
-        keys.append(mix(sums[at[1:][heavy]] - sums[at[:-1][heavy]] + np.uint64(size)))
-        if slices - heavy.sum() >= slices - most:
+        most = (n + size) * (100 - percent) // (100 + percent)
+        slices = 2 * size * (100 - percent) // (100 + percent) * 135 // 100 + 2
+        for turn in range(_TURNS):
+            if turn == len(turns):
+                turns.append(np.sort(mix(x + np.uint64(turn))))
+            keys.append(_slice_keys(turns[turn], slices, size * _TURNS + turn))
+            if len(keys[-1]) > most:
+                break
+        else:
             keys.append(_first_pairs(x, percent, size))
     return np.concatenate(keys) if keys else x[:0]
 
@@ -185,7 +199,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     and blank texts have none and link with nothing. Rows with a null id are left out,
     repeated rows stay, and other columns are ignored.
 
-    ``percent`` should be 85 or more: below that, ever more sets need pairs of shingles as keys.
+    ``percent`` should be 80 or more: below that, ever more sets need pairs of shingles as keys.
     Blocks that have documents in common make a family. Copies with equal sets stand
     for one document there, and only links that join components leave a family.
     """

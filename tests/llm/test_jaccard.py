@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from smogline.llm.jaccard import block_keys, jaccard_components
 from smogline.llm.words import shingle_sets
@@ -52,18 +53,27 @@ def test_components_match_comparison_of_all_pairs(spark):
     assert len({c for _, _, c in found}) < len(rows) - 30
 
 
-def test_similar_sets_share_a_block():
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_similar_sets_share_a_block(percent):
     rng = np.random.default_rng(3)
     for n in [6, 7, 8, 13, 14, 30, 48, 49, 50, 57, 72, 73, 110, 500, 3000]:
         for _ in range(60):
-            common = int(rng.integers(n * 85 // 100, n + 1))
+            common = int(rng.integers(n * percent // 100, n + 1))
             x = rng.integers(0, 2**63, n * 2, dtype=np.uint64) * np.uint64(2)
             a = np.unique(x[:n])
-            extra = int(rng.integers(0, n * 100 // 85 - n + 1))
+            extra = int(rng.integers(0, n * 100 // percent - n + 1))
             b = np.unique(np.concatenate([x[:common], x[n : n + extra]]))
             both = len(np.intersect1d(a, b))
-            if 100 * both >= 85 * (len(a) + len(b) - both) and both < max(len(a), len(b)):
-                assert len(np.intersect1d(block_keys(a, 85), block_keys(b, 85)))
+            if 100 * both >= percent * (len(a) + len(b) - both) and both < max(len(a), len(b)):
+                assert len(np.intersect1d(block_keys(a, percent), block_keys(b, percent)))
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_keys_grow_with_the_set_only(percent):
+    rng = np.random.default_rng(4)
+    for n in [60, 200, 1000, 5000, 20000]:
+        keys = [len(block_keys(np.unique(rng.integers(0, 2**64, n, dtype=np.uint64)), percent)) for _ in range(20)]
+        assert np.mean(keys) < 3 * n
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
