@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m smogline alerts /data/tables                 # print the result
-    python -m smogline rank_cleanest /data/tables --limit 5
+    python -m smogline rank_cleanest_windowed /data/tables --set days=14 --set limit=5
     python -m smogline daily_measurements /data/tables --out /data/out/daily --format parquet
     python -m smogline --list
 
@@ -35,11 +35,26 @@ def jobs() -> dict:
     return found
 
 
+def parameters(job, settings: list[str]) -> dict:
+    """The job's keyword arguments from ``name=value`` texts, each read as its default's type."""
+    optional = list(inspect.signature(job).parameters.values())[2:]
+    types = {p.name: str if p.default is None else type(p.default) for p in optional}
+    given = {}
+    for setting in settings:
+        name, equals, value = setting.partition("=")
+        if not equals or name not in types:
+            raise ValueError(f"{job.__name__} takes no setting {setting!r}; it takes {sorted(types) or 'none'}")
+        given[name] = types[name](value)
+    return given
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m smogline", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding the project's tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a parameter of the job, such as days=14 (repeatable)")
     parser.add_argument("--limit", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -55,11 +70,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a job and a tables folder are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see --list")
+    try:
+        given = parameters(available[args.job], args.set)
+    except ValueError as exc:
+        parser.error(str(exc))
 
     from smogline.session import build_session
 
     spark = build_session(f"smogline-{args.job}", master=None if _submitted() else "local[*]")
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **given)
     if args.out:
         if args.format == "csv":
             from smogline.sources.files import write_csv

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import city_of
-from smogline.operators.window import Anchor, anchor_column, check_days, in_window, window_start
+from smogline.operators.window import Anchor, anchor_column, check_days, on_days, rows_in_window, window_start
 
 TR_LIMIT = 50.0  # national daily PM10 limit, µg/m³
 WHO_LIMIT = 15.0  # WHO daily PM10 guideline, µg/m³
@@ -56,7 +56,7 @@ def _check(threshold: str, days: int) -> None:
 
 def window_rows(m: DataFrame, anchor: Column, days: int, value_cap: float) -> DataFrame:
     """Readings inside the window with a value below the cap."""
-    return m.where(F.col("value").isNotNull() & (F.col("value") < F.lit(value_cap)) & in_window(anchor, days))
+    return m.where(F.col("value").isNotNull() & (F.col("value") < F.lit(value_cap)) & rows_in_window(m, anchor, days))
 
 
 def alerts(
@@ -126,7 +126,8 @@ def recent_exceedances(
     """
     check_days(days)
     anchor = anchor_column(m, end)
-    rows = m.where(F.col("value").isNotNull() & (F.col("timestamp") >= window_start(anchor, days)))
+    start = window_start(anchor, days)
+    rows = m.where(F.col("value").isNotNull() & (F.col("timestamp") >= start) & on_days(m, start))
     grouped = rows.groupBy(city_of().alias("city")).agg(*_exceedance_aggs(tr_limit, who_limit))
     return grouped.where(mode_filter("both")).orderBy(
         F.col("tr_exceed_count").desc_nulls_last(),
@@ -147,14 +148,14 @@ def alert_history(
     """Replay the city alert as computed at the end of every day in the table.
 
     For each calendar day D with readings, the anchor is the newest timestamp
-    on D and the window is ``[anchor_D - days, anchor_D]``. Readings are first
-    reduced to one row per (city, timestamp), which folds the many stations
-    of a city reporting at the same time. A timestamp can only fall in the
-    windows of its own day and the ``days`` days after it, so each reduced
-    row is paired with at most ``days + 1`` candidate days by an equi-join on
-    the day, then checked exactly. The day table holds one row per calendar
-    day present (a few thousand per decade), so it is broadcast. The pairs
-    feed a partial aggregate per (day, city) in the same stage.
+    on D and the window is ``[anchor_D - days, anchor_D]``. Only the oldest day
+    of a window is cut by time. So one pass reduces the readings to two sets of
+    figures per (city, day): those of the whole day, and those from the time at
+    which the window that ends ``days`` later begins. Each window then adds up
+    ``days + 1`` such rows. Days without readings in the table end no window.
+
+    The table of day ends is broadcast: it has one row per calendar day, of
+    which a date column can hold under four million (about 60 MB).
 
     ``by="location_id"`` replays the alert per station instead of per city.
     """
@@ -163,31 +164,40 @@ def alert_history(
         raise ValueError("by must be 'city' or 'location_id'")
     key = city_of().alias("city") if by == "city" else F.col("location_id")
     v, ts = F.col("value"), F.col("timestamp")
-    day_anchors = (
-        m.where(ts.isNotNull())
-        .groupBy(F.to_date(ts).alias("day"))
-        .agg(F.max(ts).alias("anchor"))
+    day_ends = F.broadcast(
+        m.where(ts.isNotNull()).groupBy(F.to_date(ts).alias("day")).agg(F.max(ts).alias("day_end"))
     )
-    per_time = (
-        m.where(v.isNotNull() & (v < F.lit(value_cap)) & ts.isNotNull())
-        .groupBy(key, "timestamp")
-        .agg(
-            F.count_if(v >= F.lit(tr_limit)).alias("tr_count"),
-            F.count_if(v >= F.lit(who_limit)).alias("who_count"),
-            F.max(v).alias("worst"),
-        )
+    window_starts = day_ends.select(
+        F.date_sub("day", days).alias("read_on"),
+        (F.col("day_end") - F.make_dt_interval(days=F.lit(days))).alias("window_start"),
     )
-    candidates = per_time.withColumn(
-        "day", F.explode(F.sequence(F.to_date(ts), F.date_add(F.to_date(ts), days)))
+    readings = m.where(v.isNotNull() & (v < F.lit(value_cap)) & ts.isNotNull()).select(
+        key, "value", "timestamp", F.to_date(ts).alias("read_on")
     )
-    paired = candidates.join(F.broadcast(day_anchors), "day").where(
-        ts.between(F.col("anchor") - F.make_dt_interval(days=F.lit(days)), F.col("anchor"))
+    late = ts >= F.col("window_start")
+    figures = ["tr_exceed_count", "who_exceed_count", "worst_value", "latest_exceed_ts"]
+    daily = (
+        readings.join(window_starts, "read_on", "left")
+        .groupBy(by, "read_on")
+        .agg(
+            *_exceedance_aggs(tr_limit, who_limit),
+            F.count_if(late & (v >= F.lit(tr_limit))).alias("late_tr_exceed_count"),
+            F.count_if(late & (v >= F.lit(who_limit))).alias("late_who_exceed_count"),
+            F.max(F.when(late, v)).alias("late_worst_value"),
+            F.max(F.when(late, ts)).alias("late_latest_exceed_ts"),
+        )
     )
-    grouped = paired.groupBy("day", by).agg(
-        F.sum("tr_count").alias("tr_exceed_count"),
-        F.sum("who_count").alias("who_exceed_count"),
-        F.max("worst").alias("worst_value"),
-        F.max("timestamp").alias("latest_exceed_ts"),
+    aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    in_windows = aged.select(
+        by,
+        F.date_add("read_on", F.col("age")).alias("day"),
+        *[F.when(F.col("age") < days, F.col(c)).otherwise(F.col(f"late_{c}")).alias(c) for c in figures],
+    ).join(day_ends, "day", "left_semi")
+    grouped = in_windows.groupBy("day", by).agg(
+        F.sum("tr_exceed_count").alias("tr_exceed_count"),
+        F.sum("who_exceed_count").alias("who_exceed_count"),
+        F.max("worst_value").alias("worst_value"),
+        F.max("latest_exceed_ts").alias("latest_exceed_ts"),
     )
     return grouped.where(mode_filter("both"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import city_of, mean_nonzero, round_half_away
-from smogline.operators.window import Anchor, anchor_column, check_days, in_window
+from smogline.operators.window import Anchor, anchor_column, check_days, rows_in_window
 
 KINDS = ("dirtiest", "cleanest")
 
@@ -72,7 +72,7 @@ def rank_cities(
     if days is not None:
         check_days(days)
         anchor = anchor_column(m, end)
-        rows = m.where(anchor.isNull() | in_window(anchor, days))
+        rows = m.where(anchor.isNull() | rows_in_window(m, anchor, days))
     ranked = (
         city_means(rows, value_cap)
         .where(F.col("sample_count") >= F.lit(min_samples))

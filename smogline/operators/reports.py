@@ -1,8 +1,8 @@
 """Fixed reports: exceedance leaderboards and yearly trends.
 
 The year is the calendar year of the local wall-clock timestamp. Year
-filters are also written as timestamp ranges so they reach the Parquet scan
-(``year(ts) IN (...)`` alone is not pushed down).
+filters are repeated on the ``day`` column of tables that have one, since only
+comparisons of dates let the Parquet scan skip row groups.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import city_of, mean_nonzero, round_half_away
+from smogline.operators.window import on_days
 
 
 TREND_YEARS = (2016, 2022)  # the years the project's trend report compares
@@ -30,12 +31,8 @@ def exceedance_leaderboard(m: DataFrame, level: float = 50.0, limit: int = 10) -
     )
 
 
-def _year_ranges(years: Iterable[int]) -> Column:
-    ranges = [
-        (F.col("timestamp") >= F.lit(f"{y:04d}-01-01 00:00:00").cast("timestamp_ntz"))
-        & (F.col("timestamp") < F.lit(f"{y + 1:04d}-01-01 00:00:00").cast("timestamp_ntz"))
-        for y in years
-    ]
+def _days_of_years(m: DataFrame, years: Iterable[int]) -> Column:
+    ranges = [on_days(m, F.make_date(F.lit(y), F.lit(1), F.lit(1)), F.make_date(F.lit(y), F.lit(12), F.lit(31))) for y in years]
     return reduce(lambda a, b: a | b, ranges)
 
 
@@ -52,7 +49,7 @@ def yearly_trend(
         years = sorted(set(int(y) for y in years))
         if not years:
             raise ValueError("years must name at least one year")
-        rows = rows.where(_year_ranges(years) & F.year(F.col("timestamp")).isin(years))
+        rows = rows.where(_days_of_years(m, years) & F.year(F.col("timestamp")).isin(years))
     return (
         rows.groupBy(F.year(F.col("timestamp")).alias("year"))
         .agg(

@@ -9,8 +9,13 @@ Two ways to supply the anchor:
 - ``end=None``: the anchor is a scalar subquery of the same DataFrame. The
   plan stays lazy, but the bound is not known when the scan is planned.
 - ``end=anchor_of(m)``: the anchor is collected first (one scalar, one pass
-  over the ``timestamp`` column). The bound is then a literal, so Parquet
-  row groups outside the window are skipped. Jobs use this form.
+  over the ``timestamp`` column). The bound is then a literal. Jobs use this
+  form.
+
+Spark does not push comparisons of wall-clock times into Parquet, only those
+of dates. A fact table written by this library therefore holds the ``day`` of
+each reading, and every filter on times is repeated on it: with a literal
+bound, row groups outside the window are skipped.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TS = "timestamp"
+DAY = "day"
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,14 @@ class Anchor:
 
 
 def anchor_of(m: DataFrame) -> Anchor:
-    """Collect the newest non-null timestamp of ``m`` (a single scalar)."""
+    """Collect the newest non-null timestamp of ``m`` (a single scalar).
+
+    With a ``day`` column, only the newest day's readings are searched.
+    """
+    if DAY in m.columns:
+        newest = m.agg(F.max(DAY).alias("newest")).first()["newest"]
+        if newest is not None:
+            m = m.where(on_days(m, F.lit(newest)))
     row = m.agg(F.max(TS).cast("string").alias("data_end")).first()
     return Anchor(row["data_end"])
 
@@ -64,6 +77,25 @@ def in_window(anchor: Column, days: int) -> Column:
     return F.col(TS).between(window_start(anchor, days), anchor)
 
 
+def on_days(m: DataFrame, first: Column, last: Column | None = None) -> Column:
+    """Whether a row's ``day`` lets it hold a time from ``first`` to ``last``.
+
+    True for rows without a day and for tables without the column, so the
+    times themselves must be compared as well.
+    """
+    if DAY not in m.columns:
+        return F.lit(True)
+    inside = F.col(DAY) >= F.to_date(first)
+    if last is not None:
+        inside = inside & (F.col(DAY) <= F.to_date(last))
+    return F.col(DAY).isNull() | inside
+
+
+def rows_in_window(m: DataFrame, anchor: Column, days: int) -> Column:
+    """:func:`in_window`, repeated on the days of ``m`` for the scan."""
+    return in_window(anchor, days) & on_days(m, window_start(anchor, days), anchor)
+
+
 def data_end(m: DataFrame) -> DataFrame:
     """One row: the newest timestamp in the table, NULL when none has one."""
     return m.agg(F.max(TS).alias("data_end"))
@@ -73,4 +105,4 @@ def trailing_window(m: DataFrame, days: int = 7, end: Anchor | datetime | str |
     """The rows inside the trailing window; every row when there is no anchor."""
     days = check_days(days, 1, 3660)
     anchor = anchor_column(m, end)
-    return m.where(anchor.isNull() | in_window(anchor, days))
+    return m.where(anchor.isNull() | rows_in_window(m, anchor, days))

@@ -1,7 +1,7 @@
 """Monitoring jobs over a folder of tables: ``job(spark, tables_dir) -> DataFrame``.
 
 Each job reads the fact table with its declared schema and applies one
-operator with the service's defaults. Jobs with a trailing window collect
+operator, with the service's defaults unless others are given. Jobs with a trailing window collect
 the anchor first (one scalar from the ``timestamp`` column).
 """
 
@@ -18,50 +18,51 @@ def data_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.data_end(read_measurements(spark, tables_dir))
 
 
-def trailing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact-table rows in the trailing seven days (both ends inclusive)."""
-    m = read_measurements(spark, tables_dir)
-    return ops.trailing_window(m, days=7, end=ops.anchor_of(m))
+def trailing_window(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Fact-table rows in the trailing window (both ends inclusive)."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.trailing_window(m, days=days, end=ops.anchor_of(m)).drop("day")
 
 
-def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cities at the TR or WHO limit in the trailing seven days."""
-    m = read_measurements(spark, tables_dir)
-    return ops.alerts(m, days=7, threshold="both", end=ops.anchor_of(m))
+def alerts(
+    spark: SparkSession, tables_dir: str, days: int = 7, threshold: str = "both", value_cap: float = 1000.0
+) -> DataFrame:
+    """Cities at the TR or WHO limit (or the one that ``threshold`` names) in the trailing window."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.alerts(m, days=days, threshold=threshold, value_cap=value_cap, end=ops.anchor_of(m))
 
 
-def alerts_tr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cities at the national limit of 50 in the trailing seven days."""
-    m = read_measurements(spark, tables_dir)
-    return ops.alerts(m, days=7, threshold="tr", end=ops.anchor_of(m))
+def alerts_tr(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
+    """Cities at the national limit of 50 in the trailing window."""
+    return alerts(spark, tables_dir, days=days, threshold="tr", value_cap=value_cap)
 
 
-def alerts_who(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cities at the WHO limit of 15 in the trailing seven days."""
-    m = read_measurements(spark, tables_dir)
-    return ops.alerts(m, days=7, threshold="who", end=ops.anchor_of(m))
+def alerts_who(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
+    """Cities at the WHO limit of 15 in the trailing window."""
+    return alerts(spark, tables_dir, days=days, threshold="who", value_cap=value_cap)
 
 
-def location_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-day alert per station."""
-    m = read_measurements(spark, tables_dir)
-    return ops.location_alerts(m, days=7, end=ops.anchor_of(m))
+def location_alerts(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
+    """The trailing-window alert per station."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.location_alerts(m, days=days, value_cap=value_cap, end=ops.anchor_of(m))
 
 
-def recent_exceedances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report's recent-exceedance list (uncapped, since seven days before the anchor)."""
-    m = read_measurements(spark, tables_dir)
-    return ops.recent_exceedances(m, days=7, end=ops.anchor_of(m))
+def recent_exceedances(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """The report's recent-exceedance list (uncapped, from ``days`` before the anchor)."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.recent_exceedances(m, days=days, end=ops.anchor_of(m))
 
 
-def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-day city alert replayed at the end of every day in the table."""
-    return ops.alert_history(read_measurements(spark, tables_dir), days=7)
+def alert_history(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
+    """The city alert replayed at the end of every day in the table."""
+    return ops.alert_history(read_measurements(spark, tables_dir), days=days, value_cap=value_cap)
 
 
-def alert_history_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The seven-day alert replayed per station at the end of every day in the table."""
-    return ops.alert_history(read_measurements(spark, tables_dir), days=7, by="location_id")
+def alert_history_by_location(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
+    """The alert replayed per station at the end of every day in the table."""
+    m = read_measurements(spark, tables_dir)
+    return ops.alert_history(m, days=days, value_cap=value_cap, by="location_id")
 
 
 def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,41 +85,69 @@ def worst_reading_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.worst_reading_per_city(read_measurements(spark, tables_dir))
 
 
-def rank_dirtiest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten cities with the highest mean non-zero reading, all-time."""
-    return ops.rank_cities(read_measurements(spark, tables_dir), kind="dirtiest")
+def rank_dirtiest(
+    spark: SparkSession, tables_dir: str,
+    min_samples: int = 5,
+    value_cap: float = 1000.0,
+    limit: int = 10,
+) -> DataFrame:
+    """The cities with the highest mean non-zero reading, all-time."""
+    m = read_measurements(spark, tables_dir)
+    return ops.rank_cities(m, kind="dirtiest", min_samples=min_samples, value_cap=value_cap, limit=limit)
 
 
-def rank_cleanest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten cities with the lowest mean non-zero reading, all-time."""
-    return ops.rank_cities(read_measurements(spark, tables_dir), kind="cleanest")
+def rank_cleanest(
+    spark: SparkSession, tables_dir: str,
+    min_samples: int = 5,
+    value_cap: float = 1000.0,
+    limit: int = 10,
+) -> DataFrame:
+    """The cities with the lowest mean non-zero reading, all-time."""
+    m = read_measurements(spark, tables_dir)
+    return ops.rank_cities(m, kind="cleanest", min_samples=min_samples, value_cap=value_cap, limit=limit)
 
 
-def rank_dirtiest_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten dirtiest cities over the trailing seven days."""
-    m = read_measurements(spark, tables_dir)
-    return ops.rank_cities(m, kind="dirtiest", days=7, end=ops.anchor_of(m))
+def rank_dirtiest_windowed(
+    spark: SparkSession, tables_dir: str,
+    days: int = 7,
+    min_samples: int = 5,
+    value_cap: float = 1000.0,
+    limit: int = 10,
+) -> DataFrame:
+    """The dirtiest cities over the trailing window."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.rank_cities(
+        m, kind="dirtiest", days=days, min_samples=min_samples, value_cap=value_cap, limit=limit, end=ops.anchor_of(m)
+    )
 
 
-def rank_cleanest_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten cleanest cities over the trailing seven days."""
-    m = read_measurements(spark, tables_dir)
-    return ops.rank_cities(m, kind="cleanest", days=7, end=ops.anchor_of(m))
+def rank_cleanest_windowed(
+    spark: SparkSession, tables_dir: str,
+    days: int = 7,
+    min_samples: int = 5,
+    value_cap: float = 1000.0,
+    limit: int = 10,
+) -> DataFrame:
+    """The cleanest cities over the trailing window."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.rank_cities(
+        m, kind="cleanest", days=days, min_samples=min_samples, value_cap=value_cap, limit=limit, end=ops.anchor_of(m)
+    )
 
 
-def exceedance_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten cities with the most readings at or above the national limit of 50."""
-    return ops.exceedance_leaderboard(read_measurements(spark, tables_dir), level=50.0)
+def exceedance_leaderboard(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """The cities with the most readings at or above the national limit of 50."""
+    return ops.exceedance_leaderboard(read_measurements(spark, tables_dir), level=50.0, limit=limit)
 
 
-def exceedance_leaderboard_who(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten cities with the most readings at or above the WHO limit of 15."""
-    return ops.exceedance_leaderboard(read_measurements(spark, tables_dir), level=15.0)
+def exceedance_leaderboard_who(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """The cities with the most readings at or above the WHO limit of 15."""
+    return ops.exceedance_leaderboard(read_measurements(spark, tables_dir), level=15.0, limit=limit)
 
 
-def yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def yearly_trend(spark: SparkSession, tables_dir: str, value_cap: float = 1000.0) -> DataFrame:
     """Mean non-zero reading and sample count for 2016 and 2022."""
-    return ops.yearly_trend(read_measurements(spark, tables_dir))
+    return ops.yearly_trend(read_measurements(spark, tables_dir, with_day=True), value_cap=value_cap)
 
 
 def yearly_trend_all_years(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,11 @@ def fact_table_dir(spark: SparkSession) -> str:
     return output_dir(spark, "tables", "measurements")
 
 
+def fact_table(spark: SparkSession) -> DataFrame:
+    """The loaded fact table with the ``day`` of each reading, on which window and year operators skip row groups."""
+    return versioned.read_current(spark, fact_table_dir(spark), schemas.DATED_MEASUREMENTS)
+
+
 def validate_fact_version(stats: dict) -> None:
     if stats.get("incomplete"):
         raise ValueError(f"{stats['incomplete']} rows lack a required column")
@@ -53,18 +58,17 @@ def fact_version_metrics():
 
 
 def with_surrogate_ids(rows: DataFrame, offset: int = 0) -> DataFrame:
-    """Add ``id``: unique, positive and greater than ``offset``, in the fact table's column order."""
+    """Add ``id`` (unique, positive and greater than ``offset``) and ``day``, in the fact table's column order."""
     prepare.require_columns(rows, prepare.FACT_COLUMNS)
     ids = F.monotonically_increasing_id() + F.lit(offset + 1)
-    return rows.select(ids.alias("id"), *prepare.FACT_COLUMNS)
+    return rows.select(ids.alias("id"), *prepare.FACT_COLUMNS, F.to_date("timestamp").alias("day"))
 
 
 def cluster_by_time(rows: DataFrame) -> DataFrame:
     """Range-partition by ``timestamp`` and sort each partition by it.
 
-    Every file of the written table then covers a narrow time range. Spark does
-    not push comparisons of wall-clock times into Parquet, so this helps readers
-    that do, and compression, but not this library's own window queries.
+    Every file of the written table then covers a narrow range of days, so that
+    window and year queries skip the others.
     Range bounds come from a sample, which keeps partitions balanced even
     when one station reports far more often than the others.
     """
@@ -93,30 +97,37 @@ def refresh_table(
 
 
 def refresh_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the fact table with the conformed export rows and return it."""
+    """Replace the fact table with the conformed export rows and return it.
+
+    The rows are written once before they are put in order of time, since that
+    reads its input twice.
+    """
     conformed, _ = ingest.conformed_frame(spark, tables_dir)
-    published = refresh_table(conformed, fact_table_dir(spark))
+    staged = versioned.publish(conformed, output_dir(spark, "tables", "conformed")).read(spark, conformed.schema)
+    published = refresh_table(staged, fact_table_dir(spark))
     return published.read(spark, schemas.MEASUREMENTS)
 
 
 def append_to_table(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
     """Append conformed rows to the current fact-table version with ids above its maximum.
 
-    Spark's file commit makes the appended files visible together at the
-    end of the job. Nothing is de-duplicated against the existing rows.
+    The rows are written to a folder of their own and become visible together,
+    as a new version that extends the current one; a stopped append leaves the
+    table as it was. Nothing is de-duplicated against the existing rows.
     Returns the number of rows appended.
     """
     current = versioned.current_version(spark, table_dir)
     if current is None:
         raise FileNotFoundError(f"no fact table under {table_dir}; refresh it first")
     prepare.require_columns(rows, prepare.FACT_COLUMNS)
-    existing = spark.read.schema(schemas.MEASUREMENTS).parquet(current)
+    existing = versioned.read_version(spark, current, schemas.MEASUREMENTS)
     top = existing.agg(F.max("id").alias("top")).first()["top"] or 0
     new_rows = with_surrogate_ids(prepare.conform_measurements(rows), offset=int(top))
-    appended = Observation("append")
-    new_rows.observe(appended, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(current)
-    count = int(appended.get["rows"])
-    log.info("appended %s rows to %s (ids above %s)", count, current, top)
+    published = versioned.publish(
+        new_rows, table_dir, metrics=fact_version_metrics(), validate=validate_fact_version, extends=current
+    )
+    count = int(published.metrics["rows"])
+    log.info("appended %s rows to %s as %s (ids above %s)", count, current, published.path, top)
     return count
 
 
@@ -236,7 +247,7 @@ def ingest_to_table(spark: SparkSession, tables_dir: str, run_id: str | None = N
     if done is None or done != versioned.current_version(spark, table_dir):
         clean = spark.read.schema(schemas.CLEAN).parquet(clean_v.path)
         done = refresh_table(clean, table_dir, tag=run_id).path
-    return spark.read.schema(schemas.MEASUREMENTS).parquet(done)
+    return versioned.read_version(spark, done, schemas.MEASUREMENTS)
 
 
 def load_to_database(
@@ -252,7 +263,7 @@ def load_to_database(
     the table is touched. Returns the number of rows loaded.
     """
     conformed, _ = ingest.conformed_frame(spark, tables_dir)
-    rows = with_surrogate_ids(conformed)
+    rows = with_surrogate_ids(conformed).drop("day")
     loaded = Observation("jdbc-load")
     jdbc.write_table(rows.observe(loaded, F.count(F.lit(1)).alias("rows")), url, table, properties)
     return int(loaded.get["rows"])

@@ -92,6 +92,9 @@ MEASUREMENTS = T.StructType(
     ]
 )
 
+# The fact table as this library writes it: with the day of each reading, on which scans skip row groups.
+DATED_MEASUREMENTS = T.StructType([*MEASUREMENTS.fields, T.StructField("day", T.DateType())])
+
 # The five columns a reading needs before it may enter the fact table.
 CONFORMED = T.StructType([f for f in MEASUREMENTS.fields if f.name != "id"])
 

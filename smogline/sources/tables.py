@@ -23,7 +23,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
-def read_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_measurements(spark: SparkSession, tables_dir: str, with_day: bool = False) -> DataFrame:
+    """The fact table; ``with_day`` adds each reading's ``day``, NULL where the files lack it."""
+    if with_day:
+        return spark.read.schema(schemas.DATED_MEASUREMENTS).parquet(table_path(tables_dir, "measurements"))
     return read_table(spark, tables_dir, "measurements")
 
 

@@ -6,15 +6,20 @@ file and the version's checks have passed, so readers never see a partial
 or failed write, and a failed run leaves the previous version current.
 Creating a zero-byte marker is atomic on HDFS and on object stores alike.
 
+A version can extend an earlier one: it then holds only new rows, and a list
+of the folders whose rows belong to it as well. Nothing is copied, and the new
+rows appear together.
+
 Old versions are kept (they serve as history); removing them is an
-explicit maintenance step outside these jobs.
+explicit maintenance step outside these jobs. Only a stream removes versions,
+and only those that it published itself since it was started.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
+EXTENDED_FOLDERS = "_EXTENDS"  # names of the folders whose rows a version shares, one a line
 
 
 class ValidationError(ValueError):
@@ -36,8 +42,7 @@ class Published:
     metrics: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(self.path)
+        return read_version(spark, self.path, schema)
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -74,20 +79,39 @@ def is_committed(spark: SparkSession, version_dir: str) -> bool:
     return bool(fs.exists(marker))
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
+def newest_first(spark: SparkSession, table_dir: str, tag: str = "") -> Iterator[str]:
+    """Committed version folders of a table, newest first, whose names end with ``tag``.
+
+    Markers are looked up one by one as the caller asks for more.
+    """
     fs, root = _filesystem(spark, table_dir)
     if not fs.exists(root):
-        return []
-    names = sorted(
-        s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()
-    )
-    return [f"{table_dir}/{n}" for n in names if is_committed(spark, f"{table_dir}/{n}")]
+        return
+    names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+    for name in sorted((n for n in names if n.endswith(tag)), reverse=True):
+        if is_committed(spark, f"{table_dir}/{name}"):
+            yield f"{table_dir}/{name}"
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    versions = committed_versions(spark, table_dir)
-    return versions[-1] if versions else None
+    return next(newest_first(spark, table_dir), None)
+
+
+def version_folders(spark: SparkSession, version_dir: str) -> list[str]:
+    """The folders that hold a version's rows: its own, and those of the versions it extends."""
+    fs, listed = _filesystem(spark, f"{version_dir}/{EXTENDED_FOLDERS}")
+    if not fs.exists(listed):
+        return [version_dir]
+    stream = fs.open(listed)
+    names = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+    stream.close()
+    return [*(f"{version_dir.rsplit('/', 1)[0]}/{n}" for n in names), version_dir]
+
+
+def read_version(spark: SparkSession, version_dir: str, schema: StructType | None = None) -> DataFrame:
+    """All rows of a version."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*version_folders(spark, version_dir))
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType | None = None) -> DataFrame:
@@ -95,8 +119,7 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType | None
     path = current_version(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return read_version(spark, path, schema)
 
 
 def new_version_name(tag: str | None = None) -> str:
@@ -105,10 +128,14 @@ def new_version_name(tag: str | None = None) -> str:
 
 def tagged_version(spark: SparkSession, table_dir: str, tag: str) -> str | None:
     """The committed version published under ``tag``, if any."""
-    for path in reversed(committed_versions(spark, table_dir)):
-        if path.rsplit("/", 1)[-1].endswith(f"-{tag}"):
-            return path
-    return None
+    return next(newest_first(spark, table_dir, f"-{tag}"), None)
+
+
+def keep_newest(spark: SparkSession, published: list[str], count: int) -> None:
+    """Remove all but the last ``count`` of the version folders that the caller has published, and forget them."""
+    while len(published) > count:
+        fs, folder = _filesystem(spark, published.pop(0))
+        fs.delete(folder, True)
 
 
 def publish(
@@ -118,6 +145,7 @@ def publish(
     validate: Callable[[dict], None] | None = None,
     partition_by: list[str] | None = None,
     tag: str | None = None,
+    extends: str | None = None,
 ) -> Published:
     """Write ``df`` as a new version of the table and switch readers to it.
 
@@ -125,7 +153,8 @@ def publish(
     count is always observed as ``rows``); ``validate`` gets them and raises
     to refuse the version, which then stays invisible. No extra pass over
     the data is made for either. ``tag`` names the version (for example a
-    run id) so a restarted run can find what it already published.
+    run id) so a restarted run can find what it already published. With
+    ``extends``, a version of the same table, its rows belong to the new one too.
     """
     spark = df.sparkSession
     target = f"{table_dir.rstrip('/')}/{new_version_name(tag)}"
@@ -141,6 +170,12 @@ def publish(
             validate(stats)
         except ValueError as exc:
             raise ValidationError(f"version {target} refused: {exc}") from exc
+    if extends is not None:
+        names = [folder.rsplit("/", 1)[-1] for folder in version_folders(spark, extends)]
+        fs, listed = _filesystem(spark, f"{target}/{EXTENDED_FOLDERS}")
+        stream = fs.create(listed, False)
+        stream.write("\n".join(names).encode("utf-8"))
+        stream.close()
     mark_committed(spark, target)
     return Published(target, stats)
 

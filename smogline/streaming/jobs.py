@@ -37,6 +37,8 @@ from smogline.sources import versioned
 
 log = logging.getLogger(__name__)
 
+VERSIONS_KEPT = 10  # results a running stream leaves for readers of earlier ones
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -141,6 +143,7 @@ def top_cities(counts: DataFrame, limit: int = 10) -> DataFrame:
 
 def _publish_each_batch(result_dir: str, shape: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that publishes each batch's full result, once per batch id."""
+    published = []
 
     def publish_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -148,7 +151,8 @@ def _publish_each_batch(result_dir: str, shape: Callable[[DataFrame], DataFrame]
         if versioned.tagged_version(spark, result_dir, tag) is not None:
             return
         out = shape(batch) if shape is not None else batch
-        versioned.publish(out, result_dir, tag=tag)
+        published.append(versioned.publish(out, result_dir, tag=tag).path)
+        versioned.keep_newest(spark, published, VERSIONS_KEPT)
 
     return publish_batch
 
@@ -208,7 +212,7 @@ ANCHOR_STATE = StructType([schemas.T.StructField("anchor", schemas.T.TimestampNT
 
 def _previous(spark: SparkSession, table_dir: str, epoch_id: int, schema: StructType) -> DataFrame | None:
     """The newest committed state of a batch before ``epoch_id``."""
-    for path in reversed(versioned.committed_versions(spark, table_dir)):
+    for path in versioned.newest_first(spark, table_dir):
         tag = path.rsplit("-", 1)[-1]
         if tag.startswith("batch") and int(tag[len("batch"):]) < epoch_id:
             return spark.read.schema(schema).parquet(path)
@@ -224,13 +228,17 @@ def alert_batch_function(
     who_limit: float = WHO_LIMIT,
 ):
     """The ``foreachBatch`` function of the streaming alerts."""
+    published = []
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         tag = _epoch_tag(epoch_id)
         if versioned.tagged_version(spark, result_dir, tag) is not None:
             return
-        _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, value_cap, tr_limit, who_limit)
+        published.extend(
+            _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, value_cap, tr_limit, who_limit)
+        )
+        versioned.keep_newest(spark, published, 3 * VERSIONS_KEPT)  # anchor, window and alerts of each batch
 
     return process
 
@@ -254,7 +262,7 @@ def _process_alert_batch(batch, epoch_id, tag, state_dir, result_dir, days, valu
         .persist()
     )
     try:
-        _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, days)
+        return _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, days)
     finally:
         per_time.unpersist()
 
@@ -268,7 +276,7 @@ def _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, da
         anchors = anchors.unionByName(prev_anchor)
     anchor_text = anchors.agg(F.max("anchor").cast("string").alias("a")).first()["a"]
     anchor = F.lit(anchor_text).cast("timestamp_ntz")
-    versioned.publish(
+    anchor_v = versioned.publish(
         spark.createDataFrame([(anchor_text,)], "a string").select(
             F.col("a").cast("timestamp_ntz").alias("anchor")
         ),
@@ -303,7 +311,7 @@ def _merge_alert_state(spark, per_time, epoch_id, tag, state_dir, result_dir, da
         .withColumn("window_end", anchor)
         .withColumn("window_days", F.lit(days).cast("int"))
     )
-    versioned.publish(alerts, result_dir, tag=tag)
+    return [anchor_v.path, state_v.path, versioned.publish(alerts, result_dir, tag=tag).path]
 
 
 def start_alerts(

@@ -27,7 +27,11 @@ def spark():
         "smogline-tests",
         master="local[4]",
         shuffle_partitions=4,
-        conf={"spark.driver.memory": "4g", "spark.log.level": "ERROR"},
+        conf={
+            "spark.driver.memory": "4g",
+            "spark.log.level": "ERROR",
+            "spark.sql.maxMetadataStringLength": "2000",  # plans show all pushed filters
+        },
     )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="smogline-test-"))

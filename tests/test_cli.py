@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from smogline.__main__ import jobs, main
 
 
@@ -23,3 +25,16 @@ def test_run_and_write(spark, tables_dirs, tmp_path):
     assert main(["alerts", tables_dirs["sf0.001"], "--out", out, "--format", "json"]) == 0
     assert any(f.endswith(".json") for f in os.listdir(out))
     assert spark.read.json(out).count() >= 0
+
+
+def test_settings_reach_the_job(spark, tables_dirs, tmp_path):
+    out = str(tmp_path / "ranking")
+    settings = ["--set", "limit=3", "--set", "days=30", "--set", "min_samples=1", "--set", "value_cap=500"]
+    assert main(["rank_dirtiest_windowed", tables_dirs["sf0.001"], "--out", out, *settings]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 3 and all(r["window_days"] == 30 and r["max_pm10"] < 500 for r in rows)
+
+
+def test_unknown_setting_is_refused(tables_dirs):
+    with pytest.raises(SystemExit):
+        main(["data_end", tables_dirs["sf0.001"], "--set", "days=3"])

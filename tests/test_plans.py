@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, latest rows are limited before the shuffle,
+"""Physical plans: time filters skip files, latest rows are limited before the shuffle,
 and no monitoring query evaluates Python per row.
 """
 
@@ -7,7 +7,10 @@ from __future__ import annotations
 import pytest
 
 from smogline import operators as ops
-from smogline.plans import monitoring
+from smogline import schemas
+from smogline.operators import reports
+from smogline.plans import monitoring, storage
+from smogline.sources import versioned
 from smogline.sources.tables import read_measurements
 
 
@@ -20,10 +23,56 @@ def m(spark, tables_dirs):
     return read_measurements(spark, tables_dirs["sf0.001"])
 
 
-def test_collected_anchor_pushes_window_into_the_scan(m):
-    text = plan(ops.alerts(m, end=ops.anchor_of(m)))
-    pushed = [line for line in text.splitlines() if "PushedFilters" in line]
-    assert pushed and "GreaterThanOrEqual(timestamp" in pushed[0] and "LessThan(value" in pushed[0]
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """A written fact table of 400 days in 8 files."""
+    rows = spark.range(4000).selectExpr(
+        "id AS sensor_id", "id % 9 AS location_id", "'Ankara - Sincan' AS location_name", "60.5D AS value",
+        "TIMESTAMP_NTZ '2021-12-01 00:00:00' + make_dt_interval(id % 400, 5) AS timestamp",
+    )
+    table = str(tmp_path_factory.mktemp("loaded") / "fact")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    storage.refresh_table(rows, table)
+    for k, v in before.items():
+        spark.conf.set(k, v)
+    return versioned.read_current(spark, table, schemas.DATED_MEASUREMENTS)
+
+
+def rows_scanned(df) -> int:
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_window_skips_files_of_other_days(loaded):
+    week = ops.trailing_window(loaded, end=ops.anchor_of(loaded))
+    assert week.count() == 80
+    assert rows_scanned(week) < 1000
+    assert rows_scanned(loaded) == 4000
+
+
+def test_year_filter_skips_files_of_other_years(loaded):
+    december = loaded.where(reports._days_of_years(loaded, [2021]))
+    assert rows_scanned(december) < 1000
+    trend = ops.yearly_trend(loaded, years=[2021]).collect()
+    assert [(r["year"], r["sample_count"]) for r in trend] == [(2021, 310)]
+
+
+@pytest.mark.parametrize("which", ["alerts", "rank_windowed", "recent", "trailing", "trend"])
+def test_time_filters_reach_the_scan_as_days(loaded, which):
+    end = ops.anchor_of(loaded)
+    df = {
+        "alerts": lambda: ops.alerts(loaded, end=end),
+        "rank_windowed": lambda: ops.rank_cities(loaded, days=7, end=end),
+        "recent": lambda: ops.recent_exceedances(loaded, end=end),
+        "trailing": lambda: ops.trailing_window(loaded, end=end),
+        "trend": lambda: ops.yearly_trend(loaded),
+    }[which]()
+    pushed = [line for line in plan(df).splitlines() if "PushedFilters" in line][0]
+    assert "IsNull(day)" in pushed
 
 
 def test_scan_reads_only_needed_columns(m):
@@ -41,12 +90,6 @@ def test_top_k_uses_take_ordered(m):
     assert "TakeOrderedAndProject" in plan(ops.rank_cities(m))
 
 
-def test_year_filter_reaches_the_scan(m):
-    text = plan(ops.yearly_trend(m))
-    pushed = [line for line in text.splitlines() if "PushedFilters" in line][0]
-    assert "Or(And(GreaterThanOrEqual(timest" in pushed
-
-
 @pytest.mark.parametrize(
     "job",
     [monitoring.alerts, monitoring.latest_per_location, monitoring.latest_per_city, monitoring.rank_dirtiest,
@@ -80,15 +123,3 @@ def test_catalogue_is_broadcast_only_under_its_bound(spark, tables_dirs):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large
-
-
-@pytest.mark.parametrize("which", ["rank_windowed", "recent", "trailing"])
-def test_other_windows_reach_the_scan(m, which):
-    end = ops.anchor_of(m)
-    df = {
-        "rank_windowed": lambda: ops.rank_cities(m, days=7, end=end),
-        "recent": lambda: ops.recent_exceedances(m, end=end),
-        "trailing": lambda: ops.trailing_window(m, end=end),
-    }[which]()
-    pushed = [line for line in plan(df).splitlines() if "PushedFilters" in line][0]
-    assert "GreaterThanOrEqual(timestamp" in pushed

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from smogline import schemas
 from smogline.plans import storage
 from smogline.sources import files, versioned
+from smogline.streaming import jobs
 
 D = datetime
 
@@ -114,6 +115,29 @@ def test_append_adds_ids_above_the_maximum(spark, scratch):
     assert len(new_ids) == 4 and len({r["id"] for r in after}) == 8
 
 
+def test_appends_extend_the_table_without_copying(spark, scratch):
+    table = os.path.join(scratch, "fact_extended")
+    first = storage.refresh_table(fact_rows(spark, 4), table).path
+    files_before = sorted(os.listdir(first))
+    for count in (3, 2):
+        storage.append_to_table(spark, table, fact_rows(spark, count))
+    newest = versioned.current_version(spark, table)
+    assert spark.read.parquet(newest).count() == 2
+    assert versioned.version_folders(spark, newest)[0] == first and sorted(os.listdir(first)) == files_before
+    after = versioned.read_current(spark, table, schemas.MEASUREMENTS)
+    assert after.count() == after.select("id").distinct().count() == 9
+
+
+def test_streams_keep_a_set_number_of_versions(spark, scratch):
+    table = os.path.join(scratch, "results")
+    earlier = versioned.publish(spark.range(1), table, tag="earlier").path
+    publish = jobs._publish_each_batch(table)
+    for batch in range(jobs.VERSIONS_KEPT + 3):
+        publish(spark.range(batch), batch)
+    assert len(os.listdir(table)) == jobs.VERSIONS_KEPT + 1 and os.path.exists(earlier)
+    assert versioned.read_current(spark, table).count() == jobs.VERSIONS_KEPT + 2
+
+
 def test_publish_once_reuses_a_committed_stage(spark, scratch):
     stage = os.path.join(scratch, "stage")
     calls = []
