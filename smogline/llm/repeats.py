@@ -6,7 +6,8 @@ together that overlap form one segment. Segments alone under their hash can't re
 equal segments repeat as a whole. Of the rest, each different segment goes once to a
 shard, whose suffixes are sorted by induction; neighbours with a common prefix of
 ``SPAN`` bytes are the repeats. Shards are cut by size, and Spark's shuffle keeps on disk what
-doesn't fit in memory.
+doesn't fit in memory. A passage common to very many documents puts more segments under one
+hash than a shard can hold; their windows are counted one by one instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -104,6 +105,35 @@ def _covered(shard: pd.DataFrame) -> pd.DataFrame:
     return out[shard["alone"].to_numpy()[segment]]
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the segments: a hash of its bytes and where it starts in its text."""
+    for batch in portions(batches):
+        data = np.frombuffer(b"\0".join(batch.column("bytes").to_pylist()) + b"\0", np.uint8)
+        size, start = (batch.column(name).to_numpy().astype(np.int64) for name in ("size", "start"))
+        begins = np.concatenate(([0], np.cumsum(size + 1)))[:-1]
+        number = size - SPAN + 1
+        rows = np.repeat(np.arange(len(size)), number)
+        offset = np.arange(len(rows)) - np.repeat(np.cumsum(number) - number, number)
+        at = begins[rows] + offset
+        content = SpanHashes(data, fold_case=False).of(at, at + SPAN)
+        own = [batch.column(name).take(pa.array(rows)) for name in ("doc", "mark", "key", "start", "alone")]
+        yield pa.RecordBatch.from_arrays(
+            [*own, pa.array(content.view(np.int64)), pa.array(start[rows] + offset)], ["doc", "mark", "key", "segment", "alone", "content", "start"]
+        )
+
+
+def _covered_by_count(cut: DataFrame) -> DataFrame:
+    """What ``_covered`` finds, for any number of segments under one hash.
+
+    Windows of one segment start less than ``SPAN`` bytes apart, so its first and last
+    repeated windows bound all that repeats in it.
+    """
+    windows = cut.mapInArrow(_windows, "doc long, mark long, key long, segment int, alone boolean, content long, start long")
+    repeated = windows.groupBy("key", "content").agg(F.count("*").alias("n")).where("n > 1").select("key", "content")
+    found = windows.where("alone").drop("alone").join(repeated.hint("merge"), ["key", "content"])
+    return found.groupBy("doc", "mark", "segment").agg(F.min("start").alias("first"), (F.max("start") + SPAN).alias("last")).drop("segment")
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         columns: list[list] = [[], [], [], []]
@@ -149,13 +179,17 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     asked = found.where("sorted")
     shards = 1 + (asked.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
-    lists = asked.groupBy("doc", "mark").agg(F.collect_list(F.struct("key", "start", "size", "alone")).alias("parts"))
+    crowded = asked.groupBy("key").agg(F.sum("size").alias("total")).where(f"total > {SHARD_BYTES}").selectExpr("key", "true AS crowded")
+    asked = asked.join(crowded, "key", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+    lists = asked.groupBy("doc", "mark").agg(F.collect_list(F.struct("key", "start", "size", "alone", "crowded")).alias("parts"))
     cut = docs.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(lists, ["doc", "mark"]).selectExpr(
-        "doc", "mark", "inline(transform(parts, p -> struct(p.key, p.start, p.size, p.alone, substring(CAST(text AS BINARY), p.start + 1, p.size) AS bytes)))"
-    )
-    partial = saved(
-        cut.withColumn("shard", F.expr(f"pmod(key, {shards})")).groupBy("shard").applyInPandas(_covered, kind + "first long, last long"), "partial"
+        "doc", "mark",
+        "inline(transform(parts, p -> struct(p.key, p.start, p.size, p.alone, p.crowded, substring(CAST(text AS BINARY), p.start + 1, p.size) AS bytes)))",
     )
+    sharded = cut.where("NOT crowded").withColumn("shard", F.expr(f"pmod(key, {shards})"))
+    partial = saved(sharded.groupBy("shard").applyInPandas(_covered, kind + "first long, last long"), "partial")
+    if not crowded.isEmpty():
+        partial = partial.union(saved(_covered_by_count(cut.where("crowded")), "crowded"))
     runs = whole.union(partial).groupBy("doc", "mark").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     done = docs.join(runs, ["doc", "mark"], "left").select("id", "text", "runs")
     return done.mapInArrow(_removed, f"doc {dict(docs.dtypes)['id']}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc", id_col)

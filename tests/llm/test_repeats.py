@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from smogline.llm import repeats
 from smogline.llm.repeats import SPAN, without_repeats
 from smogline.llm.suffixes import suffix_order
 
@@ -47,6 +48,24 @@ def test_removed_bytes_match_a_search_for_every_string(spark):
     assert found == dict(enumerate(expected(rows)))
 
 
+def test_passage_in_more_documents_than_a_shard_holds(spark, monkeypatch):
+    rng = random.Random(14)
+    fresh = lambda n: "".join(rng.choices("abcdé  \n", k=n))
+    passage = fresh(600)
+    rows = texts() + [fresh(rng.randrange(200, 300)) + passage + fresh(rng.randrange(200, 300)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    sort = repeats._covered
+
+    def bounded(shard):
+        assert shard["size"].sum() < 30_000, "one task sorts all contexts of the passage"
+        return sort(shard)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 5000)
+    monkeypatch.setattr(repeats, "_covered", bounded)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs).collect()}
+    assert found == dict(enumerate(expected(rows)))
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     rng = random.Random(13)
     a, b = ("".join(rng.choices("abcdefgh", k=500)) for _ in range(2))
