@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.characters import FOLDED, ORDER, SYMBOLS, count_grams, log_probabilities, text_runs
+from smogline.llm.characters import FOLDED, ORDER, SPACE, SYMBOLS, count_grams, log_probabilities, text_runs
 from smogline.llm.storage import saved
-from smogline.llm.words import SpanHashes, distinct, joined
+from smogline.llm.words import SEPARATOR, SpanHashes, distinct, joined
 
 #: At most so many labelled documents train the classifier.
 TRAINING_DOCS = 40_000
@@ -36,47 +36,73 @@ STANDS_FOR = {
 _SIGNS = re.escape("".join(STANDS_FOR))
 _LETTER = r"[^\W\d_]"
 _DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])(?:(?=[\w{_SIGNS}]*{_LETTER})[\w{_SIGNS}]*(?:[{_SIGNS}]{_LETTER}|({_LETTER})\1\1)[\w{_SIGNS}]*"
+    rf"(?<![\w{_SIGNS}])(?:(?=[\w{_SIGNS}]*{_LETTER})[\w{_SIGNS}]*(?:[{_SIGNS}]{_LETTER}|{_LETTER}[{_SIGNS}]|({_LETTER})\1\1)[\w{_SIGNS}]*"
     rf"|{_LETTER}(?:([ .*_-]){_LETTER}(?:\2{_LETTER})+)(?!\w))"
 )
-_LONGEST = 40  # longer runs are keys and encoded data, not words
+_REPEATS = re.compile(r"(.)\1+")
+_APART_LETTERS = re.compile(rf"{_LETTER}[ .*_-]{_LETTER}(?:[ .*_-]{_LETTER})+")
+_LONGEST = 40  # longer runs, repeats aside, are keys and encoded data, not words
 _REPEAT_COST, _SIGN_COST = 0.5, 0.5
 
 
 def restorer(model: np.ndarray):
     """A function that replaces the disguised words of a lower-case text by their most likely reading."""
 
+    def loss(state: tuple[int, int, int], symbol: int) -> float:
+        return -float(model[((state[0] * SYMBOLS + state[1]) * SYMBOLS + state[2]) * SYMBOLS + symbol])
+
     def decode(word: str) -> str:
+        apart = _APART_LETTERS.fullmatch(word) is not None  # may be several words
         letters = [c for c in word if c not in " .*_-"]
-        paths = {(0, 0, 0): (0.0, "")}
+        marks = max(k for k, c in enumerate(letters) if c.isalpha()) + 1
+        # A path's text is a chain of readings, so that long phrases cost no copies.
+        paths: dict[tuple, tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
+        ended: list[tuple[float, tuple | None]] = []
         k = 0
         while k < len(letters):
+            if k >= marks:  # the rest may be marks after the word
+                ended += [(cost + _SIGN_COST + loss(state, SPACE), text) for state, (cost, text) in paths.items()]
             run = 1
             while k + run < len(letters) and letters[k + run] == letters[k]:
                 run += 1
             char = letters[k]
             readings = [(c, _SIGN_COST) for c in STANDS_FOR.get(char, "")] or [(char, 0.0)]
-            if not char.isalpha() and k + run == len(letters) and k:
-                readings.append(("", _SIGN_COST))  # a mark after the word
-            after: dict[tuple, tuple[float, str]] = {}
+            if apart and k:
+                readings += [(" " + c, extra) for c, extra in readings]
+            after: dict[tuple, tuple[float, tuple | None]] = {}
             for state, (cost, text) in paths.items():
                 for reading, extra in readings:
-                    for times in {1, min(run, 2)} if reading else {1}:
+                    for times in range(1, min(run, 2) + 1):
                         now, total = state, cost + extra + (_REPEAT_COST if times < run else 0.0)
-                        for c in reading * times:
+                        new = reading + reading[-1] * (times - 1)
+                        for c in new:
                             s = int(FOLDED[min(ord(c), len(FOLDED) - 1)])
-                            total -= float(model[((now[0] * SYMBOLS + now[1]) * SYMBOLS + now[2]) * SYMBOLS + s])
+                            total += loss(now, s)
                             now = (now[1], now[2], s)
                         if now not in after or total < after[now][0]:
-                            after[now] = (total, text + reading * times)
+                            after[now] = (total, (text, new))
             paths, k = after, k + run
-        ended = [
-            (cost - float(model[((a * SYMBOLS + b) * SYMBOLS + c) * SYMBOLS + 1]), text) for (a, b, c), (cost, text) in paths.items()
-        ]
-        return min(ended)[1]
+        ended += [(cost + loss(state, SPACE), text) for state, (cost, text) in paths.items()]
+        text, parts = min(ended, key=lambda path: path[0])[1], []
+        while text:
+            text, part = text
+            parts.append(part)
+        return "".join(reversed(parts))
 
     cached = lru_cache(maxsize=200_000)(decode)
-    return lambda text: _DISGUISED.sub(lambda m: cached(m[0]) if len(m[0]) <= _LONGEST else m[0], text)
+
+    def restored(m: re.Match) -> str:
+        word = _REPEATS.sub(lambda r: r[0][:3], m[0])  # more repeats read alike
+        if len(word) <= _LONGEST:
+            new = cached(word)
+        elif m[2] or len(_REPEATS.sub(r"\1", word)) <= _LONGEST:
+            new = decode(word)
+        else:
+            return m[0]
+        plain = m[0].startswith(new) and not any(c.isalpha() for c in m[0][len(new) :])
+        return m[0] if plain else new  # marks after a plain word stay
+
+    return lambda text: _DISGUISED.sub(restored, text)
 
 
 _BYTES = np.arange(256)
@@ -90,8 +116,9 @@ _BEGINNINGS = (3, 4, 5, 6, 8)
 
 def _suspicious(data: np.ndarray) -> np.ndarray:
     """Places of a buffer near which a disguised word may stand."""
-    letter, word = _PLAIN_LETTER[data], _WORD[data]
-    signs = _SIGN[data[:-3]] & word[1:-2]
+    data = np.append(data, np.full(3, SEPARATOR, np.uint8))
+    letter, word, sign = _PLAIN_LETTER[data], _WORD[data], _SIGN[data]
+    signs = (sign[:-3] & word[1:-2]) | (word[:-3] & sign[1:-2])
     repeats = letter[:-3] & (data[:-3] == data[1:-2]) & (data[:-3] == data[2:-1])
     apart = ~word[:-3] & letter[1:-2] & _APART[data[2:-1]] & letter[3:]
     apart[:-2] &= apart[2:]  # two single letters in a row

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from smogline.llm.characters import FOLDED, GRAMS, grams, log_probabilities, symbols
-from smogline.llm.toxicity import restorer, toxicity_scores
+from smogline.llm.toxicity import _suspicious, restorer, toxicity_scores
 
 SCHEMA = "doc_id long, text string, score double, label string"
 
@@ -23,17 +23,23 @@ def restore():
 
 @pytest.mark.parametrize(
     "disguised, plain",
-    [("1d10t", "idiot"), ("$tup1d", "stupid"), ("m0r0n", "moron"), ("i d i o t", "idiot"), ("c-l-o-w-n", "clown"), ("moroooon", "moron"), ("heeellooo", "hello")],
+    [("1d10t", "idiot"), ("$tup1d", "stupid"), ("m0r0n", "moron"), ("i d i o t", "idiot"), ("c-l-o-w-n", "clown"), ("moroooon", "moron"), ("heeellooo", "hello"),
+     ("idi07", "idiot"), ("clow" + "n" * 90, "clown"), ("m" + "0" * 60 + "ron", "moron"), (" ".join("theidiotandtheclownsaidhello"), "the idiot and the clown said hello")],
 )
 def test_restores_disguised_words(restore, disguised, plain):
     assert restore(f"you {disguised}, there") == f"you {plain}, there"
 
 
-@pytest.mark.parametrize("text", ["hello little clown", "the 3 gardens of 1984", "stupid$$$ hello###", "a b", ""])
+@pytest.mark.parametrize("text", ["hello little clown", "the 3 gardens of 1984", "stupid$$$ hello###", "hello! moron!!!1", "a b", ""])
 def test_leaves_plain_text_alone(restore, text):
     assert restore(text) == text
 
 
+def test_every_disguised_word_is_looked_at():
+    for text in ["idi07", "a idi07", "moro7 b", "clo$", "x clownnn"]:
+        assert len(_suspicious(np.frombuffer(f"\n{text}\n".encode(), np.uint8))), text
+
+
 def test_scores_on_unseen_documents(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abdegilmnorstu", k=rng.randrange(3, 8))) for _ in range(500)]
