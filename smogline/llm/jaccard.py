@@ -168,25 +168,78 @@ def _links(percent: int):
     return run
 
 
-def _similar(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _tiles() -> str:
+    """How many tiles a group of ``docs`` documents with ``n`` shingles fills."""
+    return f"CAST(ceil(greatest(docs / {_TILE_DOCS}, n / {_TILE_SHINGLES})) AS INT)"
+
+
+def _compared(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar documents of every place.
+
+    ``places``: ``doc``, ``family``, ``i``, ``j``; those with ``i`` = ``j`` = -1 are small and share tasks.
+    They are worked out on ids and sizes, so that the sets themselves move only here.
+    """
+    packs = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // _TILE_SHINGLES
+    places = places.withColumn("pack", F.expr(f"CASE WHEN i = -1 AND j = -1 THEN pmod(xxhash64(family), {packs}) ELSE family END"))
+    return sets.join(places, "doc").groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
+
+
+def _near_representatives(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Places where every document meets the least document of its blocks, and the one it shares most blocks with."""
+    shared = blocks.where("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    chosen = shared.groupBy("a").agg(F.array_distinct(F.array(F.min("b"), F.expr("max_by(b, struct(n, -b))"))).alias("b"))
+    leaves = chosen.selectExpr("a AS doc", "explode(b) AS family").join(members.select("doc", "size"), "doc")
+    total = saved(leaves.groupBy("family").agg(F.count("*").alias("docs"), F.sum("size").alias("n")).selectExpr("family", f"{_tiles()} AS tiles"), "stars")
+    placed = leaves.join(total, "family").selectExpr("doc", "family", "tiles", "pmod(xxhash64(doc), tiles) AS i")
+    placed = placed.union(total.selectExpr("family AS doc", "family", "tiles", "explode(sequence(0L, tiles - 1L)) AS i"))
+    return placed.selectExpr("doc", "family", "if(tiles = 1, -1L, i) AS i", "if(tiles = 1, -1L, i) AS j")
+
+
+def _still_apart(members: DataFrame, blocks: DataFrame, found: DataFrame) -> DataFrame:
+    """Places where documents meet that share a block and aren't in one component yet.
+
+    A component that fills tiles of its own meets only the tiles of others.
+    """
+    known = blocks.join(found.selectExpr("node AS a", "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    ends = {name: F.expr(f"{how}(component) OVER (PARTITION BY key)") for name, how in (("low", "min"), ("high", "max"))}
+    left = saved(known.withColumns(ends).where("low != high").select("a", "b", "component").distinct(), "apart")
+    families = connected_components(left.select("a", "b")).selectExpr("node AS doc", "component AS family")
+    inside = left.selectExpr("a AS doc", "component").distinct().join(families, "doc").join(members.select("doc", "size"), "doc")
+    inside = saved(inside, "inside")
+    counts = F.count("*").alias("docs"), F.sum("size").alias("n")
+    whole = inside.groupBy("family").agg(*counts).selectExpr("family", f"{_tiles()} AS tiles")
+    own = inside.groupBy("family", "component").agg(*counts).selectExpr("family", "component", f"IF(docs >= {_TILE_DOCS} OR n >= {_TILE_SHINGLES}, {_tiles()}, 0) AS own")
+    tiled = inside.join(whole, "family").join(own, ["family", "component"]).selectExpr(
+        "doc", "family", "tiles", "IF(own > 0, component, NULL) AS only",
+        "IF(own > 0, xxhash64(component, pmod(xxhash64(doc), own)), pmod(xxhash64(component), tiles)) AS tile",
+    )
+    tiled = saved(tiled, "tiled")
+    tiles = tiled.where("tiles > 1").select("family", "only", "tile").distinct()
+    pairs = tiles.alias("x").join(tiles.alias("y"), "family").where("x.only IS NULL OR y.only IS NULL OR x.only != y.only")
+    pairs = pairs.selectExpr("family", "x.only AS only", "x.tile AS tile", "least(x.tile, y.tile) AS i", "greatest(x.tile, y.tile) AS j")
+    same = (F.col("t.family") == F.col("p.family")) & (F.col("t.tile") == F.col("p.tile")) & F.col("t.only").eqNullSafe(F.col("p.only"))
+    large = tiled.alias("t").join(pairs.alias("p"), same).selectExpr("t.doc", "t.family", "p.i", "p.j").distinct()
+    return large.union(tiled.where("tiles = 1").selectExpr("doc", "family", "-1L", "-1L"))
+
+
+def _similar(sets: DataFrame, blocks: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar members of every family.
 
-    ``sets``: ``doc``, ``size``, ``shingles``; ``families``: ``doc``, ``family``. Small families share a task. A
-    large one is cut into tiles, and each pair of tiles is a task of its own. Places are
-    worked out on ids and sizes, so that the sets themselves move only once.
+    ``sets``: ``doc``, ``size``, ``shingles``; ``blocks``: ``key``, ``a`` and the block's least document ``b``;
+    ``families``: ``doc``, ``family``. In a small family all members are compared. Those of a large one are first
+    linked to representatives of their blocks; then only documents that share a block across components are compared.
     """
     members = sets.select("doc", "size").join(families, "doc")
-    total = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("size").alias("n"))
-    tiles = total.selectExpr("family", f"CAST(ceil(greatest(docs / {_TILE_DOCS}, n / {_TILE_SHINGLES})) AS INT) AS tiles")
-    packs = 1 + (total.agg(F.sum("n")).first()[0] or 0) // _TILE_SHINGLES
-    own = "pmod(xxhash64(doc), tiles)"
-    places = families.join(tiles, "family").selectExpr(
-        "family", "doc",
-        f"CASE WHEN tiles = 1 THEN pmod(xxhash64(family), {packs}) ELSE family END AS pack",
-        f"inline(CASE WHEN tiles = 1 THEN array(named_struct('i', -1L, 'j', -1L)) ELSE"
-        f" transform(sequence(0L, tiles - 1L), t -> named_struct('i', least(t, {own}), 'j', greatest(t, {own}))) END)",
-    )
-    return sets.join(places, "doc").groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
+    total = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("size").alias("n")).selectExpr("family", f"{_tiles()} AS tiles")
+    members = saved(members.join(total, "family"), "members")
+    links = _compared(sets, members.where("tiles = 1").selectExpr("doc", "family", "-1L AS i", "-1L AS j"), percent)
+    large = members.where("tiles > 1")
+    if large.isEmpty():
+        return links
+    blocks = blocks.join(large.selectExpr("doc AS a"), "a", "left_semi")
+    near = saved(_compared(sets, _near_representatives(large, blocks), percent), "near")
+    rest = _compared(sets, _still_apart(large, blocks, connected_components(near)), percent)
+    return links.union(near).union(rest)
 
 
 def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
@@ -206,8 +259,9 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc IS NOT NULL")
     keys = docs.mapInArrow(_keyed(width, percent), "key long, doc long")
-    met = saved(keys.selectExpr("doc AS a", "min(doc) OVER (PARTITION BY key) AS b").where("a != b").distinct(), "met")
-    families = saved(connected_components(met), "families")
+    met = keys.selectExpr("key", "doc AS a", "min(doc) OVER (PARTITION BY key) AS b", "max(doc) OVER (PARTITION BY key) AS last")
+    blocks = saved(met.where("b != last").drop("last"), "blocks")
+    families = saved(connected_components(blocks.select("a", "b")), "families")
     slots = families.select("node").mapInArrow(_slots, "slot long").distinct().toPandas().slot.to_numpy()
     bits = np.zeros(_FILTER_BITS, bool)
     bits[slots] = True
@@ -217,7 +271,7 @@ def jaccard_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = sets.where("print IS NOT NULL").groupBy("print").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = saved(sets.select("doc", "print").join(first, "print").where("doc != first").selectExpr("doc AS a", "first AS b").distinct(), "copies")
     different = families.selectExpr("node AS doc", "component AS family").join(copies.selectExpr("a AS doc"), "doc", "left_anti")
-    links = _similar(sets.where("shingles IS NOT NULL").select("doc", "size", "shingles"), different, percent)
+    links = _similar(sets.where("shingles IS NOT NULL").select("doc", "size", "shingles"), blocks, different, percent)
     found = connected_components(copies.union(links))
     return (
         sets.select("doc", "size")

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from smogline.llm import jaccard
 from smogline.llm.jaccard import block_keys, jaccard_components
 from smogline.llm.words import shingle_sets
 
@@ -53,6 +54,33 @@ def test_components_match_comparison_of_all_pairs(spark):
     assert len({c for _, _, c in found}) < len(rows) - 30
 
 
+def test_large_family_is_not_compared_all_against_all(spark, monkeypatch):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(200)]
+    rows = texts()
+    for k in range(300):
+        own = words[:170] + [f"v{i}" for i in range(30)] if k % 10 == 0 else list(words)  # shares blocks, but isn't similar
+        own[rng.randrange(170)] = f"x{k}"
+        rows.append(" ".join(own))
+    rows = list(enumerate(rows))
+    moved, links = spark.sparkContext.accumulator(0), jaccard._links
+
+    def counted(percent):
+        run = links(percent)
+
+        def count(members):
+            moved.add(len(members))
+            return run(members)
+
+        return count
+
+    monkeypatch.setattr(jaccard, "_TILE_DOCS", 20)
+    monkeypatch.setattr(jaccard, "_links", counted)
+    found = {tuple(r) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == expected(rows)
+    assert moved.value < 6 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [80, 85, 90])
 def test_similar_sets_share_a_block(percent):
     rng = np.random.default_rng(3)
