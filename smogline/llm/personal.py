@@ -82,14 +82,15 @@ NUMBER_WORDS = {
 
 _NUMBER = "|".join(sorted(NUMBER_WORDS, key=len, reverse=True))
 _DIGIT_WORD = rf"(?:{_NUMBER}|plus|dot|point|[0-9]+|\+)"
-_SPELLED = re.compile(rf"(?<!\w){_DIGIT_WORD}(?:[ ,./-]+{_DIGIT_WORD}){{3,}}(?!\w)", re.I)
-_SPELLED_PART = re.compile(rf"(?<!\w)(?:({_NUMBER})|(plus)|(dot|point))(?!\w)|[ ,]+", re.I)
+_BETWEEN = "[ ,./-]+"
+_SPELLED = re.compile(rf"(?<!\w){_DIGIT_WORD}(?:{_BETWEEN}{_DIGIT_WORD}){{3,}}(?!\w)", re.I)
+_SPELLED_PART = re.compile(rf"(?<!\w)(?:({_NUMBER})|(plus)|(dot|point))(?!\w)|[ ,/]+", re.I)
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s+@\s*|\s*@\s+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 _ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_DOT}[\w%+-]+)*(?:{_AT}|@)[\w-]+(?:(?:{_DOT}|\.)[\w-]+)+", re.I)
 _ADDRESS_PART = re.compile(rf"({_AT})|({_DOT})", re.I)
 _MAYBE_ADDRESS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s|\s@|@\s", re.I)
-_MAYBE_SPELLED = re.compile(rf"(?<!\w)(?:{_NUMBER})[ ,.-]+(?:{_NUMBER}|dot|point)(?!\w)", re.I)
+_MAYBE_SPELLED = re.compile(rf"(?<!\w)(?:(?:{_NUMBER}){_BETWEEN}{_DIGIT_WORD}|{_DIGIT_WORD}{_BETWEEN}(?:{_NUMBER}))(?!\w)", re.I)
 
 
 class Rewritten:

@@ -48,6 +48,8 @@ def test_plain_spans_equal_the_patterns():
         ("mail jo @ example.com now", "email", "jo @ example.com"),
         ("card ４１１１ １１１１ １１１１ １１１１.", "card", "４１１１ １１１１ １１１１ １１１１"),
         ("call plus one five five five one two three four five six seven ok", "phone", "plus one five five five one two three four five six seven"),
+        ("call plus 4 nine 1 five 2 six 3 seven 4 eight ok", "phone", "plus 4 nine 1 five 2 six 3 seven 4 eight"),
+        ("call plus/one/five/five/five/one/two/three/four/five ok", "phone", "plus/one/five/five/five/one/two/three/four/five"),
         ("host one nine two dot one six eight dot zero dot one up", "ip", "one nine two dot one six eight dot zero dot one"),
     ],
 )
