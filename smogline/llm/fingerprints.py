@@ -70,6 +70,15 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def _number_below(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted ``bounds`` are less than ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    held = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")  # becomes one constant
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(held, at + step - 1) < value, at + step).otherwise(at))
+
+
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every text and of an edited form of it, to watch how likeness falls with edits.
 
@@ -78,16 +87,16 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     next document has the next higher id; after the last comes the first. A null text
     is empty, rows of one id follow each other by text, rows without an id are left out.
 
-    Ids are cut into at most ``MAX_RANGES`` ranges, each read in order by one task. The
+    Ids are cut into at most ``MAX_RANGES`` ranges of about as many rows, each read in order by one task. The
     first row of a range also goes to the end of the range before, so that no task
     needs two ranges. The ranges' bounds are few enough to be sent to every task.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     docs = docs.where("doc IS NOT NULL")
-    known = docs.agg(F.coalesce(F.min("doc"), F.lit(0)), F.coalesce(F.max("doc"), F.lit(0)), F.count("*")).first()
-    low, high, rows = known
-    width = (high - low) // min(MAX_RANGES, 1 + rows // 1000) + 1
-    docs = docs.withColumn("part", F.expr(f"CAST((CAST(doc AS DECIMAL(20)) - {low}) DIV {width} AS LONG)"))
+    ranges = min(MAX_RANGES, 1 + docs.count() // 1000)
+    shares = [k / ranges for k in range(1, ranges)]
+    bounds = sorted(set(docs.agg(F.percentile_approx("doc", shares, max(10_000, 10 * ranges))).first()[0])) if shares else []
+    docs = docs.withColumn("part", _number_below(F.col("doc"), bounds))
     before = "coalesce(lag(part) OVER (ORDER BY part), max(part) OVER ())"
     firsts = docs.groupBy("part").agg(F.min("doc").alias("doc")).selectExpr("part", "doc", f"{before} AS before")
     own, guest = "named_struct('part', part, 'guest', false)", "named_struct('part', before, 'guest', true)"

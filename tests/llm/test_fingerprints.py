@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,18 @@ def test_edited_text_takes_the_next_documents_start(spark, tmp_path, ids):
         assert (found[i].fingerprint == found[after].fingerprint) == (shingles(own) == shingles(other))
 
 
+def test_a_far_off_id_leaves_the_ranges_even(spark):
+    ids = spark.range(20_000).union(spark.createDataFrame([(10**15,)], "id long"))
+    docs = ids.selectExpr("id AS doc_id", "CAST(id AS STRING) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = fp.compare_with_next(docs).select(F.spark_partition_id().alias("task"), "next_sketch").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    counts = Counter(r.task for r in tasks)
+    assert sum(counts.values()) == 20_001 and max(counts.values()) < 15_000
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert fp.compare_with_next(empty).collect() == []
