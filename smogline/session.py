@@ -10,11 +10,16 @@ private folder, so tests and notebooks run without configuration.
 from __future__ import annotations
 
 import hashlib
+import io
 import tempfile
+import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+_PACKAGE_FILE = "smogline-package-"
 
 # Settings every job relies on: ANSI semantics, adaptive execution with
 # skew-join splitting, and a UTC session zone for printing instants.
@@ -93,13 +98,29 @@ def run_key(*parts: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def ship_package_to_workers() -> None:
-    """Send this package's Python code to executors with each task, by value.
+def ship_package_to_workers(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the Python workers, once a session.
 
-    Python workers then run the library's functions (the fetcher, the city
-    key) without the package being installed on the executors.
+    The package goes to every executor as a file of the job, so that executors need no
+    install. It must be called before the Python functions of a query are built.
+    Functions also travel by value, for those built earlier.
     """
     import smogline
     from pyspark import cloudpickle
 
+    spark = spark or SparkSession.getActiveSession()
     cloudpickle.register_pickle_by_value(smogline)
+    context = spark.sparkContext
+    if any(name.startswith(_PACKAGE_FILE) for name in context._python_includes):
+        return
+    root = Path(smogline.__file__).parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(root.rglob("*.py")):
+            archive.write(source, source.relative_to(root.parent))
+    target = output_dir(spark, "packages", f"{_PACKAGE_FILE}{uuid.uuid4().hex}.zip")
+    path = context._jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(context._jsc.hadoopConfiguration()).create(path, False)
+    stream.write(packed.getvalue())
+    stream.close()
+    context.addPyFile(target)
