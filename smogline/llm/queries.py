@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, personal, quality, repeats, toxicity
+from smogline.session import ship_package_to_workers
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package_to_workers(spark)  # before any Python function is built
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
