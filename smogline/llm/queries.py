@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.llm import crossentropy, fingerprints, jaccard, mixing, neighbours, packing, personal, quality, repeats, toxicity
+from smogline.llm import crossentropy, fingerprints, jaccard, licenses, mixing, neighbours, packing, personal, quality, repeats, toxicity
 from smogline.session import ship_package_to_workers
 
 
@@ -89,3 +89,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the passages of 400 bytes that the corpus holds elsewhere too."""
     kept = repeats.without_repeats(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Short notices that are counted on their own, with the label of each.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, and where its short notices stand."""
+    found = licenses.license_matches(_table(spark, tables_dir, "documents"), licenses.TEMPLATES | LICENSE_PHRASES)
+    phrases = ", ".join(f"'{p}'" for p in LICENSE_PHRASES)
+    found = found.withColumn("short", F.expr(f"filter(matches, m -> m.template IN ({phrases}))"))
+    return found.selectExpr(
+        "doc_id", "n_words", "CAST(size(short) AS BIGINT) AS n_base",
+        "array_min(short.start) AS first_word", "array_max(short.start) AS last_word",
+        "array_join(array_sort(array_distinct(short.label)), ',') AS base_labels",
+        "array_join(array_sort(array_distinct(matches.label)), ',') AS labels", "share AS score",
+    )
