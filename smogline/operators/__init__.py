@@ -10,6 +10,7 @@ from smogline.operators.alerting import (
     location_alerts,
     recent_exceedances,
 )
+from smogline.operators.answers import answers_by_window
 from smogline.operators.catalog import (
     approx_station_profile,
     city_mismatch,
@@ -21,6 +22,7 @@ from smogline.operators.catalog import (
     station_catalog,
     station_profile,
 )
+from smogline.operators.episodes import pollution_episodes
 from smogline.operators.latest import latest_per_city, latest_per_location, worst_reading_per_city
 from smogline.operators.prepare import clean_measurements, conform_audit, conform_measurements
 from smogline.operators.quality import (
@@ -41,6 +43,7 @@ from smogline.operators.reports import (
     exceedance_leaderboard,
     yearly_trend,
 )
+from smogline.operators.resume import unfinished_day_pages
 from smogline.operators.window import Anchor, anchor_of, data_end, trailing_window
 
 __all__ = [
@@ -48,6 +51,7 @@ __all__ = [
     "alert_history",
     "alerts",
     "anchor_of",
+    "answers_by_window",
     "approx_distinct_sensors",
     "approx_station_profile",
     "city_means",
@@ -70,6 +74,7 @@ __all__ = [
     "location_alerts",
     "parameter_coverage",
     "pending_detail_fetches",
+    "pollution_episodes",
     "quarantine_measurements",
     "rank_cities",
     "recent_exceedances",
@@ -80,6 +85,7 @@ __all__ = [
     "station_coverage",
     "station_profile",
     "trailing_window",
+    "unfinished_day_pages",
     "worst_reading_per_city",
     "yearly_trend",
 ]

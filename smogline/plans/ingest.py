@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from smogline import schemas
 from smogline.functions import parse_id
 from smogline.operators import catalog, prepare
+from smogline.operators.resume import unfinished_day_pages
 from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir
 from smogline.sources import files, versioned
 from smogline.sources.tables import (
     read_daily_export,
+    read_day_requests,
     read_sensor_days,
     read_station_details,
     read_station_pages,
@@ -104,6 +106,11 @@ def pending_detail_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_resume_day_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pm10 sensors whose day pages weren't read to the end, with the page to resume from."""
+    return unfinished_day_pages(read_day_requests(spark, tables_dir), sensor_catalog_frame(spark, tables_dir))
+
+
 def parameter_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sensors and stations per pollutant parameter."""
     return catalog.parameter_coverage(sensor_catalog_frame(spark, tables_dir))

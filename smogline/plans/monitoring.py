@@ -65,6 +65,17 @@ def alert_history_by_location(spark: SparkSession, tables_dir: str, days: int =
     return ops.alert_history(m, days=days, value_cap=value_cap, by="location_id")
 
 
+def pollution_episodes(spark: SparkSession, tables_dir: str, limit: float = 50.0) -> DataFrame:
+    """Per city: the unbroken runs of days at the national limit, for one alert per episode."""
+    return ops.pollution_episodes(read_measurements(spark, tables_dir), limit=limit)
+
+
+def answers_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and window of 1 to 60 days (and all time): the figures behind every alert and ranking request."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.answers_by_window(m, end=ops.anchor_of(m))
+
+
 def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and local day: mean non-zero reading, maximum and count below the cap."""
     return ops.daily_city_means(read_measurements(spark, tables_dir))

@@ -72,6 +72,17 @@ SENSOR_DAYS = T.StructType(
     ]
 )
 
+# The log of requests for day pages, one row per response.
+DAY_REQUESTS = T.StructType(
+    [
+        T.StructField("sensor_id", T.LongType()),
+        T.StructField("page", T.IntegerType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("results", T.IntegerType()),
+    ]
+)
+
 DAILY_EXPORT_COLUMNS = [
     "sensor_id", "location_id", "city", "country", "date_utc",
     "value", "avg", "max", "min", "std_dev",
@@ -113,6 +124,7 @@ TABLES = {
     "station_pages": STATION_PAGES,
     "station_details": STATION_DETAILS,
     "sensor_days": SENSOR_DAYS,
+    "day_requests": DAY_REQUESTS,
     "daily_export": DAILY_EXPORT,
     "measurements": MEASUREMENTS,
 }

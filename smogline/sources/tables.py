@@ -42,6 +42,10 @@ def read_sensor_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_days")
 
 
+def read_day_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "day_requests")
+
+
 def read_daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily export, every column read as text."""
     return read_table(spark, tables_dir, "daily_export")

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("measurements", "station_pages", "station_details", "sensor_days", "daily_export")
+TABLES = ("measurements", "station_pages", "station_details", "sensor_days", "daily_export", "day_requests")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return float(f"{v:.12g}")  # sums in another order differ in the last digits
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):

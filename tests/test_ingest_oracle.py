@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from smogline.operators import catalog, latest, prepare, quality
+from smogline.operators import catalog, latest, prepare, quality, resume
 from smogline.plans import ingest, storage
 from smogline.streaming import runs as streams
 from tests.oracle import assert_same
@@ -20,6 +20,7 @@ CASES = {
     ),
     "city_mismatch": (ingest.city_mismatch, catalog.CITY_MISMATCH_SQL),
     "pending_detail_fetches": (ingest.pending_detail_fetches, catalog.PENDING_DETAIL_FETCHES_SQL),
+    "fetch_resume_day_pages": (ingest.fetch_resume_day_pages, resume.UNFINISHED_DAY_PAGES_SQL),
     "parameter_coverage": (ingest.parameter_coverage, catalog.PARAMETER_COVERAGE_SQL),
     "clean_measurements": (ingest.clean_measurements, prepare.CLEAN_MEASUREMENTS_SQL),
     "conform_measurements": (ingest.conform_measurements, prepare.CONFORM_MEASUREMENTS_SQL),
