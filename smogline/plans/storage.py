@@ -108,6 +108,17 @@ def refresh_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.read(spark, schemas.MEASUREMENTS)
 
 
+def _existing_version(spark: SparkSession, table_dir: str) -> str:
+    current = versioned.current_version(spark, table_dir)
+    if current is None:
+        raise FileNotFoundError(f"no fact table under {table_dir}; refresh it first")
+    return current
+
+
+def _highest_id(m: DataFrame) -> int:
+    return int(m.agg(F.max("id").alias("top")).first()["top"] or 0)
+
+
 def append_to_table(spark: SparkSession, table_dir: str, rows: DataFrame) -> int:
     """Append conformed rows to the current fact-table version with ids above its maximum.
 
@@ -116,13 +127,10 @@ def append_to_table(spark: SparkSession, table_dir: str, rows: DataFrame) -> int
     table as it was. Nothing is de-duplicated against the existing rows.
     Returns the number of rows appended.
     """
-    current = versioned.current_version(spark, table_dir)
-    if current is None:
-        raise FileNotFoundError(f"no fact table under {table_dir}; refresh it first")
+    current = _existing_version(spark, table_dir)
     prepare.require_columns(rows, prepare.FACT_COLUMNS)
-    existing = versioned.read_version(spark, current, schemas.MEASUREMENTS)
-    top = existing.agg(F.max("id").alias("top")).first()["top"] or 0
-    new_rows = with_surrogate_ids(prepare.conform_measurements(rows), offset=int(top))
+    top = _highest_id(versioned.read_version(spark, current, schemas.MEASUREMENTS))
+    new_rows = with_surrogate_ids(prepare.conform_measurements(rows), offset=top)
     published = versioned.publish(
         new_rows, table_dir, metrics=fact_version_metrics(), validate=validate_fact_version, extends=current
     )

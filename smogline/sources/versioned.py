@@ -7,12 +7,11 @@ or failed write, and a failed run leaves the previous version current.
 Creating a zero-byte marker is atomic on HDFS and on object stores alike.
 
 A version can extend an earlier one: it then holds only new rows, and a list
-of the folders whose rows belong to it as well. Nothing is copied, and the new
-rows appear together.
+of the folders and files whose rows belong to it as well. Nothing is copied, and the new
+rows appear together. Files whose rows it holds anew are left out of the list.
 
-Old versions are kept (they serve as history); removing them is an
-explicit maintenance step outside these jobs. Only a stream removes versions,
-and only those that it published itself since it was started.
+Old versions are kept (they serve as history) until :func:`remove_unused` is
+called. It removes only what the same process has published.
 """
 
 from __future__ import annotations
@@ -27,13 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMIT_MARKER = "_COMMITTED"
-EXTENDED_FOLDERS = "_EXTENDS"  # names of the folders whose rows a version shares, one a line
+EXTENDED_FOLDERS = "_EXTENDS"  # names of the folders and files whose rows a version shares, one a line
+
+_published_here: set[str] = set()  # version folders that this process has written
 
 
 class ValidationError(ValueError):
     """A new version failed its checks and was not committed."""
 
 
+class TableChangedError(RuntimeError):
+    """Another version was committed while this one was written."""
+
+
 @dataclass
 class Published:
     """A committed version: where it is and the metrics observed while writing it."""
@@ -98,7 +103,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def version_folders(spark: SparkSession, version_dir: str) -> list[str]:
-    """The folders that hold a version's rows: its own, and those of the versions it extends."""
+    """The folders and files that hold a version's rows: its own folder, and what it shares with earlier ones."""
     fs, listed = _filesystem(spark, f"{version_dir}/{EXTENDED_FOLDERS}")
     if not fs.exists(listed):
         return [version_dir]
@@ -108,6 +113,34 @@ def version_folders(spark: SparkSession, version_dir: str) -> list[str]:
     return [*(f"{version_dir.rsplit('/', 1)[0]}/{n}" for n in names), version_dir]
 
 
+def data_files(spark: SparkSession, version_dir: str) -> dict[str, int]:
+    """Path and size in bytes of every data file of a version without partition folders."""
+    files = {}
+    for part in version_folders(spark, version_dir):
+        fs, p = _filesystem(spark, part)
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isFile() and name[0] not in "_.":
+                files[part if part.endswith(name) else f"{part}/{name}"] = status.getLen()
+    return files
+
+
+def file_key(path: Column | str) -> Column:
+    """Version folder and name of the data file at ``path``, which tell files of a table apart."""
+    return F.substring_index(path, "/", -2)
+
+
+def _parts_besides(spark: SparkSession, version_dir: str, replaced: set[str]) -> list[str]:
+    """The folders and files of a version without the ``replaced`` files."""
+    parts = []
+    for part in version_folders(spark, version_dir):
+        if any(path.startswith(f"{part}/") for path in replaced):
+            parts += [f for f in data_files(spark, version_dir) if f.startswith(f"{part}/") and f not in replaced]
+        elif part not in replaced:
+            parts.append(part)
+    return parts
+
+
 def read_version(spark: SparkSession, version_dir: str, schema: StructType | None = None) -> DataFrame:
     """All rows of a version."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -138,6 +171,13 @@ def keep_newest(spark: SparkSession, published: list[str], count: int) -> None:
         fs.delete(folder, True)
 
 
+def _write_parts(spark: SparkSession, version_dir: str, table_dir: str, parts: list[str]) -> None:
+    fs, listed = _filesystem(spark, f"{version_dir}/{EXTENDED_FOLDERS}")
+    stream = fs.create(listed, False)
+    stream.write("\n".join(part[len(table_dir) + 1 :] for part in parts).encode("utf-8"))
+    stream.close()
+
+
 def publish(
     df: DataFrame,
     table_dir: str,
@@ -146,6 +186,8 @@ def publish(
     partition_by: list[str] | None = None,
     tag: str | None = None,
     extends: str | None = None,
+    replaces: Iterable[str] = (),
+    same_rows: bool = False,
 ) -> Published:
     """Write ``df`` as a new version of the table and switch readers to it.
 
@@ -153,17 +195,23 @@ def publish(
     count is always observed as ``rows``); ``validate`` gets them and raises
     to refuse the version, which then stays invisible. No extra pass over
     the data is made for either. ``tag`` names the version (for example a
-    run id) so a restarted run can find what it already published. With
-    ``extends``, a version of the same table, its rows belong to the new one too.
+    run id) so a restarted run can find what it already published.
+
+    With ``extends``, the current version of the same table, its rows belong to the new one too, but for
+    those in the files that ``replaces`` names. If another version was committed meanwhile, this one is
+    refused with :class:`TableChangedError`, unless it only stores the ``same_rows`` anew: then it
+    extends the other version. Commits of two writers within the same instant are not told apart.
     """
     spark = df.sparkSession
-    target = f"{table_dir.rstrip('/')}/{new_version_name(tag)}"
+    table_dir, replaced = table_dir.rstrip("/"), set(replaces)
+    target = f"{table_dir}/{new_version_name(tag)}"
     observation = Observation(f"publish-{uuid.uuid4().hex[:8]}")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *(metrics or []))
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    _published_here.add(target)
     stats = {"rows": 0} | dict(observation.get)
     if validate is not None:
         try:
@@ -171,15 +219,47 @@ def publish(
         except ValueError as exc:
             raise ValidationError(f"version {target} refused: {exc}") from exc
     if extends is not None:
-        names = [folder.rsplit("/", 1)[-1] for folder in version_folders(spark, extends)]
-        fs, listed = _filesystem(spark, f"{target}/{EXTENDED_FOLDERS}")
-        stream = fs.create(listed, False)
-        stream.write("\n".join(names).encode("utf-8"))
-        stream.close()
+        current = current_version(spark, table_dir)
+        if current == extends:
+            _write_parts(spark, target, table_dir, _parts_besides(spark, current, replaced))
+        elif not same_rows or not replaced <= set(data_files(spark, current)):
+            raise TableChangedError(f"{table_dir} is now at {current}, not {extends}")
+        else:  # a later name, so that the version follows the one committed meanwhile
+            written, target = target, f"{table_dir}/{new_version_name(tag)}"
+            df.limit(0).write.parquet(target)
+            _published_here.add(target)
+            _write_parts(spark, target, table_dir, [*_parts_besides(spark, current, replaced), written])
     mark_committed(spark, target)
     return Published(target, stats)
 
 
+def remove_unused(spark: SparkSession, table_dir: str, in_use: Iterable[str] = ()) -> int:
+    """Remove files that neither the current version nor those ``in_use`` need; returns how many.
+
+    ``in_use`` names versions that readers still work with. Only versions that this process has
+    published are removed, each one's marker first, so that nobody begins to read it.
+    """
+    table_dir = table_dir.rstrip("/")
+    current = current_version(spark, table_dir)
+    kept = {current, *in_use} - {None}
+    needed = {file for version in kept for file in data_files(spark, version)}
+    removed = 0
+    for version in sorted(v for v in _published_here if v.rsplit("/", 1)[0] == table_dir and v not in kept):
+        fs, folder = _filesystem(spark, version)
+        if not fs.exists(folder) or (not is_committed(spark, version) and version > current):
+            continue  # gone, or still being written
+        fs.delete(_filesystem(spark, f"{version}/{COMMIT_MARKER}")[1], False)
+        own = [s.getPath().getName() for s in fs.listStatus(folder) if s.isFile()]
+        unused = [name for name in own if name[0] not in "_." and f"{version}/{name}" not in needed]
+        for name in unused:
+            fs.delete(_filesystem(spark, f"{version}/{name}")[1], False)
+        removed += len(unused)
+        if not any(file.startswith(f"{version}/") for file in needed):
+            fs.delete(folder, True)
+            _published_here.discard(version)
+    return removed
+
+
 def publish_once(
     spark: SparkSession,
     build: Callable[[], DataFrame],
