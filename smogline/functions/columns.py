@@ -87,7 +87,9 @@ def utc_instant(text: Column | str) -> Column:
     local = F.when(t.rlike(_LOCAL_TIME), t.try_cast("timestamp_ntz").cast("string"))
     zoned = F.regexp_replace(t, r" (?=(Z|z|[+-][0-9:]+)$)", "")
     explicit = F.when(t.rlike(_ZONED_TIME), zoned).otherwise(F.concat(local, F.lit("Z")))
-    return F.try_to_timestamp(explicit)
+    # Forms that the parser doesn't know: a decimal comma, a small z, and no seconds before a zone.
+    full = F.regexp_replace(F.translate(explicit, ",z", ".Z"), r"([T ][0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")
+    return F.coalesce(F.try_to_timestamp(explicit), F.try_to_timestamp(full))
 
 
 def utc_text_to_local(

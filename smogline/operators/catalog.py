@@ -152,6 +152,22 @@ def city_mismatch(pages: DataFrame) -> DataFrame:
     return named.where(F.col("name_city") != F.col("locality")).distinct()
 
 
+def current_names(pages: DataFrame) -> DataFrame:
+    """``location_id`` and ``current_name``: the name each station was last listed under.
+
+    The first one in byte order, if the newest listing has several.
+    """
+    newest_first = F.struct((-F.unix_micros("fetched_at")).alias("age"), "name")
+    return pages.where(F.col("name").isNotNull()).groupBy("location_id").agg(F.min(newest_first).getField("name").alias("current_name"))
+
+
+def with_current_names(m: DataFrame, pages: DataFrame) -> DataFrame:
+    """Readings under the current name of their station; stations that aren't listed keep the old one."""
+    named = m.join(current_names(pages), "location_id", "left")
+    name = F.coalesce("current_name", "location_name").alias("location_name")
+    return named.select(*[name if c == "location_name" else F.col(c) for c in m.columns])
+
+
 def pending_detail_fetches(pages: DataFrame, details: DataFrame) -> DataFrame:
     """Catalogued stations without a successful detail response, to resume the download.
 
@@ -266,6 +282,15 @@ FROM ids LEFT JOIN history ON history.location_id = ids.location_id
 WHERE coalesce(history.successes, 0) = 0
 """
 
+CURRENT_NAMES_SQL = """
+WITH named AS (
+  SELECT location_id, name, row_number() OVER (PARTITION BY location_id ORDER BY fetched_at DESC, name) AS place
+  FROM station_pages WHERE name IS NOT NULL
+)
+SELECT m.id, m.sensor_id, m.location_id, coalesce(n.name, m.location_name) AS location_name, m.value, m."timestamp"
+FROM measurements m LEFT JOIN named n ON n.location_id = m.location_id AND n.place = 1
+"""
+
 PARAMETER_COVERAGE_SQL = """
 WITH sensors AS (
   SELECT location_id, unnest(sensors) AS sensor FROM station_details WHERE status = 200

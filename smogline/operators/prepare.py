@@ -96,6 +96,66 @@ def conform_audit(clean: DataFrame) -> DataFrame:
     )
 
 
+def loadable(text: DataFrame) -> DataFrame:
+    """Text columns of a clean CSV, typed as the fact table's; found by name, other columns ignored.
+
+    An empty field is NULL whether or not it is quoted, ``'12.0'`` is the id 12, and ``'NaN'`` is no value. Any
+    other text that doesn't fit its column is an error.
+    """
+    require_columns(text, FACT_COLUMNS)
+    time = F.nullif(F.col("timestamp"), F.lit(""))
+    unreadable = F.raise_error(F.concat(F.lit("unreadable timestamp: "), time))
+    read = time.try_cast("timestamp_ntz")
+    return text.select(
+        parse_id("sensor_id").alias("sensor_id"),
+        parse_id("location_id").alias("location_id"),
+        F.nullif(F.col("location_name"), F.lit("")).alias("location_name"),
+        parse_number("value").alias("value"),
+        F.when(time.isNotNull() & read.isNull(), unreadable).otherwise(read).alias("timestamp"),
+    )
+
+
+REJECT_COLUMNS = ["sensor_id", "location_id", "date_utc", "value"]
+REASONS = ["missing", "unreadable", "unknown sensor"]
+
+_WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0)?$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DATE = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9]([.,][0-9]+)?)?( ?(Z|z|[+-][0-9]{2}(:?[0-5][0-9])?))?)?$"
+)
+
+
+def _whole_number(text: Column) -> Column:
+    """A 64-bit number out of text, perhaps with ``.0``; NULL for any other text."""
+    return F.when(text.rlike(_WHOLE_NUMBER), F.regexp_replace(text, r"\.0$", "").try_cast("bigint"))
+
+
+def rejected_lines(export: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Export lines that can't be loaded, as they are, each with the first ``reason`` that applies.
+
+    ``missing``: a field is empty, or the value is ``NaN``. ``unreadable``: an id, number or date can't be read.
+    ``unknown sensor``: the catalogue has no name for the sensor. White space around a field doesn't
+    count. Repeated lines are each listed, and unusual values are no reason.
+    """
+    named = sensors.where(F.col("location_name").isNotNull() & F.col("sensor_id").isNotNull())
+    named = named.select(F.col("sensor_id").alias("known")).distinct()
+    sensor, location, date, value = (F.regexp_replace(c, r"^\s+|\s+$", "") for c in REJECT_COLUMNS)
+    missing = (sensor == "") | (location == "") | (date == "") | value.isin("", "NaN")
+    number = F.when(value.rlike(_NUMBER), value.try_cast("double"))
+    unreadable = (
+        _whole_number(sensor).isNull() | _whole_number(location).isNull()
+        | number.isNull() | (F.abs(number) == float("inf"))
+        | ~date.rlike(_DATE) | F.left(date, F.lit(10)).try_cast("date").isNull()
+    )
+    reason = F.when(missing, REASONS[0]).when(unreadable, REASONS[1]).when(F.col("known").isNull(), REASONS[2])
+    lines = export.select(*REJECT_COLUMNS, _whole_number(sensor).alias("number"))
+    return (
+        lines.join(named, lines["number"] == named["known"], "left")
+        .withColumn("reason", reason).where("reason IS NOT NULL").select(*REJECT_COLUMNS, "reason")
+    )
+
+
 _SENSOR_NAMES_CTE = """
 sensor_rows AS (
   SELECT location_id, name, unnest(sensors) AS sensor
@@ -148,3 +208,26 @@ SELECT count(*) AS rows_read,
                         OR value IS NULL OR "timestamp" IS NULL)) AS rows_kept
 FROM clean
 """
+
+REJECTED_LINES_SQL = """
+WITH named AS (
+  SELECT DISTINCT sensor.id AS id
+  FROM (SELECT location_id, name, unnest(sensors) AS sensor FROM station_details WHERE status = 200) s
+  SEMI JOIN (SELECT * FROM station_pages WHERE coordinates IS NOT NULL) p ON p.location_id = s.location_id
+  WHERE name IS NOT NULL AND sensor.id IS NOT NULL
+),
+texts AS (
+  SELECT *, trim(sensor_id) AS s, trim(location_id) AS l, trim(date_utc) AS d, trim(value) AS v FROM daily_export
+),
+judged AS (
+  SELECT *, CASE
+    WHEN s = '' OR l = '' OR d = '' OR v IN ('', 'NaN') THEN 'missing'
+    WHEN TRY_CAST(regexp_replace(s, '\\.0$', '') AS BIGINT) IS NULL OR TRY_CAST(regexp_replace(l, '\\.0$', '') AS BIGINT) IS NULL
+      OR TRY_CAST(v AS DOUBLE) IS NULL OR NOT isfinite(TRY_CAST(v AS DOUBLE))
+      OR TRY_CAST(left(d, 10) AS DATE) IS NULL THEN 'unreadable'
+    WHEN TRY_CAST(regexp_replace(s, '\\.0$', '') AS BIGINT) NOT IN (SELECT id FROM named) THEN 'unknown sensor'
+  END AS reason
+  FROM texts
+)
+SELECT sensor_id, location_id, date_utc, value, reason FROM judged WHERE reason IS NOT NULL
+"""

@@ -21,7 +21,7 @@ from smogline.operators import summary as shared
 from smogline.operators.rankings import order_ranking
 from smogline.session import output_dir
 from smogline.sources import versioned
-from smogline.sources.files import JSON_TIMESTAMP
+from smogline.sources.files import json_fields
 from smogline.sources.tables import read_measurements
 
 log = logging.getLogger(__name__)
@@ -30,8 +30,7 @@ log = logging.getLogger(__name__)
 def _as_report(name: str, df: DataFrame, order=None) -> DataFrame:
     """Rows of one small report as (report, position, payload)."""
     payload = F.to_json(
-        F.struct(*[F.col(c) for c in df.columns]),
-        {"timestampNTZFormat": JSON_TIMESTAMP, "ignoreNullFields": "false"},
+        F.struct(*json_fields(df)), {"ignoreNullFields": "false"}
     )
     position = (
         F.row_number().over(Window.orderBy(*order)) if order is not None else F.lit(None).cast("int")

@@ -23,6 +23,7 @@ from smogline.plans.sizing import broadcast_if_small
 from smogline.session import output_dir, run_key
 from smogline.sources import files, jdbc, versioned
 from smogline.sources.tables import (
+    read_daily_export,
     read_measurements,
     read_sensor_days,
     read_station_details,
@@ -108,6 +109,43 @@ def refresh_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.read(spark, schemas.MEASUREMENTS)
 
 
+def load_csv(spark: SparkSession, csv_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Replace the fact table with the complete rows of a clean CSV and return it.
+
+    Files and required columns are checked first, and unreadable text fails the load; either way the old
+    table stays. Rows that lack a field are skipped and counted.
+    """
+    rows = prepare.loadable(files.read_csv_text(spark, csv_dir))
+    audit = Observation("csv-load")
+    observed = rows.observe(audit, F.count_if(prepare.incomplete()).alias("skipped"))
+    staged = versioned.publish(observed.where(~prepare.incomplete()), output_dir(spark, "tables", "loaded_csv"))
+    published = refresh_table(staged.read(spark, schemas.CONFORMED), table_dir or fact_table_dir(spark))
+    log.info("csv load: %s rows loaded, %s skipped", published.metrics["rows"], dict(audit.get)["skipped"])
+    return published.read(spark, schemas.MEASUREMENTS)
+
+
+def rejected_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the export lines that can't be loaded, each with its reason, and return them."""
+    lines = prepare.rejected_lines(read_daily_export(spark, tables_dir), ingest.sized_sensor_catalog(spark, tables_dir))
+    counts = [F.count_if(F.col("reason") == reason).alias(reason.replace(" ", "_")) for reason in prepare.REASONS]
+    published = versioned.publish(lines, output_dir(spark, "tables", "rejected_lines"), metrics=counts)
+    log.info("rejected export lines: %s", published.metrics)
+    return published.read(spark, lines.schema)
+
+
+def repair_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the fact table with every station under its current listed name; logs the rows changed."""
+    m = read_measurements(spark, tables_dir).withColumn("old_name", F.col("location_name"))
+    repaired = catalog.with_current_names(m, read_station_pages(spark, tables_dir))
+    changed = F.count_if(~F.col("location_name").eqNullSafe(F.col("old_name"))).alias("changed")
+    audit = Observation("names")
+    published = versioned.publish(
+        repaired.observe(audit, changed).drop("old_name"), output_dir(spark, "tables", "measurements_renamed")
+    )
+    log.info("station names: %s of %s rows changed", dict(audit.get)["changed"], published.metrics["rows"])
+    return published.read(spark, schemas.MEASUREMENTS)
+
+
 def _existing_version(spark: SparkSession, table_dir: str) -> str:
     current = versioned.current_version(spark, table_dir)
     if current is None:

@@ -9,26 +9,27 @@ position.
 JSON: one object per line, NULL fields written as ``null`` rather than
 left out, local timestamps as ISO-8601 text without an offset, non-ASCII
 text unescaped.
+
+In both, a fraction of a second follows the time where it isn't zero.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+
+from smogline.sources import records, versioned
 
 CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss"
 
 _CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": CSV_TIMESTAMP,
-    "encoding": "UTF-8",
 }
 
 
@@ -37,12 +38,26 @@ _CSV_OPTIONS = {
 _NEEDS_QUOTES = r'[",\r\n]|^\s|\s$'
 
 
+def _with_fraction(c: Column, pattern: str) -> Column:
+    """A local time as text, with microseconds only where they aren't zero."""
+    fraction = F.date_format(c, ".SSSSSS")
+    return F.concat(F.date_format(c, pattern), F.when(fraction == ".000000", "").otherwise(fraction))
+
+
+def json_fields(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` as JSON takes them: local times as ISO-8601 text."""
+    return [
+        _with_fraction(F.col(f"`{f.name}`"), JSON_TIMESTAMP).alias(f.name) if isinstance(f.dataType, TimestampNTZType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+
+
 def _csv_field(c: Column, data_type) -> Column:
     if isinstance(data_type, StringType):
         quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
         text = F.when(c.rlike(_NEEDS_QUOTES) | (c == F.lit("")), quoted).otherwise(c)
     elif isinstance(data_type, TimestampNTZType):
-        text = F.date_format(c, CSV_TIMESTAMP)
+        text = _with_fraction(c, CSV_TIMESTAMP)
     else:
         text = c.cast("string")
     return F.coalesce(text, F.lit(""))
@@ -56,24 +71,19 @@ def csv_lines(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as a CSV folder with a header row, in its column order.
+    """Write ``df`` as a CSV folder with a header row in each file, in its column order.
 
-    Lines are rendered by :func:`csv_lines` and written as they are (the
-    writer's own separator and quote are set to characters that never
-    occur), so quoting follows the rule above and NULL stays an empty field.
+    The lines of :func:`csv_lines` are written as plain text, so line breaks in names stay as they are.
     """
-    (
-        csv_lines(df)
-        .write.mode(mode)
-        .option("header", "true")
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("escapeQuotes", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    lines = csv_lines(df)
+    header = lines.columns[0]
+    first_of_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    text = F.when(first_of_task, F.concat(F.lit(f"{header}\n"), F.col(f"`{header}`"))).otherwise(F.col(f"`{header}`"))
+    written = Observation()
+    lines.select(text.alias("value")).observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode).text(path)
+    if not dict(written.get).get("rows"):
+        df.sparkSession.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(path)
+    versioned.rename_files(df.sparkSession, path, ".txt", ".csv")
 
 
 # Marks a quoted empty field while reading, to tell it from an empty (NULL) one.
@@ -81,18 +91,23 @@ _QUOTED_EMPTY = "\u0001"
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder with a header, every column as text.
+    """Read CSV files with a header, every column as text, a large file in many tasks.
 
-    An empty field is NULL and a quoted empty field (``""``) is the empty string.
+    An empty field is NULL and a quoted empty field (``""``) is the empty string. All files must
+    have the same header.
     """
-    text = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("emptyValue", _QUOTED_EMPTY)
-        .option("inferSchema", "false")
-        .option("multiLine", "true")
-        .option("enforceSchema", "false")
-        .csv(path)
-    )
+    expected, names = records.header_of(spark, path)
+    found = records.csv_records(spark, path)
+    record = F.when(F.endswith("record", F.lit("\r")), F.expr("left(record, char_length(record) - 1)")).otherwise(F.col("record"))
+    found = found.select("first", record.alias("record"))
+    header = F.regexp_replace("record", "^\ufeff", "")
+    other = F.raise_error(F.concat(F.lit(f"files in {path} have different headers: "), header))
+    found = found.where(F.when(F.col("first") & (header != F.lit(expected)), other).otherwise(~F.col("first")))
+    if len(names) > 1:
+        found = found.where("record != ''")
+    schema = StructType([StructField(f"c{n}", StringType()) for n in range(len(names))])
+    fields = F.from_csv("record", schema.simpleString()[7:-1].replace(":", " "), _CSV_OPTIONS | {"emptyValue": _QUOTED_EMPTY})
+    text = found.select(fields.alias("fields")).select("fields.*").toDF(*names)
     return text.select(
         *[
             F.when(F.col(f"`{c}`") == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c)
@@ -104,7 +119,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder by header name and cast each column to ``schema``.
 
-    Missing columns raise; timestamps are parsed with the export format.
+    Missing columns raise.
     """
     text = read_csv_text(spark, path)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
@@ -112,20 +127,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     columns = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, TimestampNTZType):
-            columns.append(F.to_timestamp_ntz(c, F.lit(CSV_TIMESTAMP)).alias(f.name))
-        else:
-            columns.append(c.cast(f.dataType).alias(f.name))
+        columns.append(F.col(f"`{f.name}`").cast(f.dataType).alias(f.name))
     return text.select(*columns)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON records with explicit NULLs and offset-free ISO timestamps."""
     (
-        df.write.mode(mode)
+        df.select(json_fields(df))
+        .write.mode(mode)
         .option("ignoreNullFields", "false")
-        .option("timestampNTZFormat", JSON_TIMESTAMP)
         .option("encoding", "UTF-8")
         .json(path)
     )
@@ -135,7 +146,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read JSON records written by :func:`write_json` with a declared schema."""
     return (
         spark.read.schema(schema)
-        .option("timestampNTZFormat", JSON_TIMESTAMP)
+        .option("timestampNTZFormat", f"{JSON_TIMESTAMP}[.SSSSSS]")
         .option("mode", "FAILFAST")
         .json(path)
     )
@@ -166,8 +177,6 @@ def publish_json(df: DataFrame, table_dir: str) -> DataFrame:
     Readers of ``table_dir`` see the new records only once every file is
     written (see :mod:`smogline.sources.versioned`).
     """
-    from smogline.sources import versioned
-
     target = f"{table_dir.rstrip('/')}/{versioned.new_version_name()}"
     write_json(df, target)
     versioned.mark_committed(df.sparkSession, target)

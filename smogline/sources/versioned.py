@@ -74,6 +74,15 @@ def file_states(spark: SparkSession, paths: list[str]) -> list[str]:
     return sorted(states)
 
 
+def rename_files(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the data files of a folder that the caller has just written another ending."""
+    fs, p = _filesystem(spark, folder)
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.endswith(old):
+            fs.rename(status.getPath(), _filesystem(spark, f"{folder}/{name.removesuffix(old)}{new}")[1])
+
+
 def mark_committed(spark: SparkSession, version_dir: str) -> None:
     fs, marker = _filesystem(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()

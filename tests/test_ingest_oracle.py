@@ -27,6 +27,8 @@ CASES = {
     "conform_audit": (ingest.conform_audit, prepare.CONFORM_AUDIT_SQL),
     "export_clean_csv": (storage.export_clean_csv, prepare.CLEAN_MEASUREMENTS_SQL),
     "export_results_json": (storage.export_results_json, latest.LATEST_PER_LOCATION_SQL),
+    "rejected_export_lines": (storage.rejected_export_lines, prepare.REJECTED_LINES_SQL),
+    "repair_station_names": (storage.repair_station_names, catalog.CURRENT_NAMES_SQL),
     "dedupe_measurements": (storage.dedupe_measurements, quality.DEDUPE_MEASUREMENTS_SQL),
     "quarantine_measurements": (storage.quarantine_measurements, quality.QUARANTINE_MEASUREMENTS_SQL),
     "streaming_daily_ingest": (streams.streaming_daily_ingest, catalog.DAILY_MEASUREMENTS_SQL),
