@@ -44,6 +44,7 @@ from smogline.operators.reports import (
     yearly_trend,
 )
 from smogline.operators.resume import unfinished_day_pages
+from smogline.operators.stations import like_for_like_trend, nearest_reporting_station, suspect_stations
 from smogline.operators.window import Anchor, anchor_of, data_end, trailing_window
 
 __all__ = [
@@ -71,7 +72,9 @@ __all__ = [
     "exceedance_leaderboard",
     "latest_per_city",
     "latest_per_location",
+    "like_for_like_trend",
     "location_alerts",
+    "nearest_reporting_station",
     "parameter_coverage",
     "pending_detail_fetches",
     "pollution_episodes",
@@ -84,6 +87,7 @@ __all__ = [
     "station_catalog",
     "station_coverage",
     "station_profile",
+    "suspect_stations",
     "trailing_window",
     "unfinished_day_pages",
     "worst_reading_per_city",

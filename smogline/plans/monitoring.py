@@ -8,9 +8,12 @@ the anchor first (one scalar from the ``timestamp`` column).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline import operators as ops
-from smogline.sources.tables import read_measurements
+from smogline.session import output_dir
+from smogline.sources import files
+from smogline.sources.tables import read_measurements, read_station_pages
 
 
 def data_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,14 +79,32 @@ def answers_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.answers_by_window(m, end=ops.anchor_of(m))
 
 
+def suspect_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: the days on which it alone reached, or alone missed, the limit in its city."""
+    return ops.suspect_stations(read_measurements(spark, tables_dir))
+
+
+def like_for_like_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: the yearly change of the air, free of seasons and of stations that came or went."""
+    return ops.like_for_like_trend(read_measurements(spark, tables_dir))
+
+
+def nearest_reporting_station(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """For every listed station without a recent reading: the nearest one that has one."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.nearest_reporting_station(m, read_station_pages(spark, tables_dir), days=days, end=ops.anchor_of(m))
+
+
 def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and local day: mean non-zero reading, maximum and count below the cap."""
     return ops.daily_city_means(read_measurements(spark, tables_dir))
 
 
 def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The newest non-null reading of every station, in ``location_id`` order."""
-    return ops.latest_per_location(read_measurements(spark, tables_dir))
+    """Write the newest non-null reading of every station as JSON records; return them in ``location_id`` order."""
+    latest = ops.latest_per_location(read_measurements(spark, tables_dir))
+    records = files.publish_json(latest, output_dir(spark, "serving", "latest_by_location"))
+    return records.orderBy(F.asc_nulls_last("location_id"))
 
 
 def latest_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:

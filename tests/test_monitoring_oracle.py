@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from smogline.operators import alerting as alerts_ops
-from smogline.operators import answers, episodes, latest, quality, rankings, reports
+from smogline.operators import answers, episodes, latest, quality, rankings, reports, stations
 from smogline.plans import monitoring as jobs
 from tests.oracle import assert_same
 
@@ -22,6 +22,9 @@ CASES = {
     "alert_history_by_location": (jobs.alert_history_by_location, alerts_ops.ALERT_HISTORY_BY_LOCATION_SQL, False),
     "pollution_episodes": (jobs.pollution_episodes, episodes.POLLUTION_EPISODES_SQL, False),
     "answers_by_window": (jobs.answers_by_window, answers.ANSWERS_BY_WINDOW_SQL, False),
+    "suspect_stations": (jobs.suspect_stations, stations.SUSPECT_STATIONS_SQL, False),
+    "like_for_like_trend": (jobs.like_for_like_trend, stations.LIKE_FOR_LIKE_TREND_SQL, False),
+    "nearest_reporting_station": (jobs.nearest_reporting_station, stations.NEAREST_REPORTING_STATION_SQL, False),
     "daily_city_means": (jobs.daily_city_means, reports.DAILY_CITY_MEANS_SQL, False),
     "latest_per_location": (jobs.latest_per_location, latest.LATEST_PER_LOCATION_SQL, True),
     "worst_reading_per_city": (jobs.worst_reading_per_city, latest.WORST_READING_PER_CITY_SQL, False),
