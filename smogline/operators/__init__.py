@@ -23,6 +23,7 @@ from smogline.operators.catalog import (
     station_profile,
 )
 from smogline.operators.episodes import pollution_episodes
+from smogline.operators.forecast import forecast_city_levels
 from smogline.operators.latest import latest_per_city, latest_per_location, worst_reading_per_city
 from smogline.operators.prepare import clean_measurements, conform_audit, conform_measurements
 from smogline.operators.quality import (
@@ -72,6 +73,7 @@ __all__ = [
     "exceedance_leaderboard",
     "latest_per_city",
     "latest_per_location",
+    "forecast_city_levels",
     "like_for_like_trend",
     "location_alerts",
     "nearest_reporting_station",

@@ -95,6 +95,12 @@ def nearest_reporting_station(spark: SparkSession, tables_dir: str, days: int =
     return ops.nearest_reporting_station(m, read_station_pages(spark, tables_dir), days=days, end=ops.anchor_of(m))
 
 
+def forecast_city_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: its forecast daily level for the coming week, and for the last one as a test."""
+    m = read_measurements(spark, tables_dir, with_day=True)
+    return ops.forecast_city_levels(m, end=ops.anchor_of(m))
+
+
 def daily_city_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and local day: mean non-zero reading, maximum and count below the cap."""
     return ops.daily_city_means(read_measurements(spark, tables_dir))
