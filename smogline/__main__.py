@@ -15,14 +15,14 @@ import argparse
 import inspect
 import sys
 
-from smogline.plans import ingest, monitoring, reports, storage
+from smogline.plans import ingest, monitoring, reports, storage, upkeep
 from smogline.streaming import runs
 
 
 def jobs() -> dict:
     """Every job of the form ``job(spark, tables_dir) -> DataFrame``, by name."""
     found = {}
-    for module in (monitoring, ingest, storage, reports, runs):
+    for module in (monitoring, ingest, storage, upkeep, reports, runs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -146,14 +146,16 @@ def repair_station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.read(spark, schemas.MEASUREMENTS)
 
 
-def _existing_version(spark: SparkSession, table_dir: str) -> str:
+def existing_version(spark: SparkSession, table_dir: str) -> str:
+    """The current version of a fact table; an error if there is none."""
     current = versioned.current_version(spark, table_dir)
     if current is None:
         raise FileNotFoundError(f"no fact table under {table_dir}; refresh it first")
     return current
 
 
-def _highest_id(m: DataFrame) -> int:
+def highest_id(m: DataFrame) -> int:
+    """The greatest id in use, 0 for an empty table."""
     return int(m.agg(F.max("id").alias("top")).first()["top"] or 0)
 
 
@@ -165,9 +167,9 @@ def append_to_table(spark: SparkSession, table_dir: str, rows: DataFrame) -> int
     table as it was. Nothing is de-duplicated against the existing rows.
     Returns the number of rows appended.
     """
-    current = _existing_version(spark, table_dir)
+    current = existing_version(spark, table_dir)
     prepare.require_columns(rows, prepare.FACT_COLUMNS)
-    top = _highest_id(versioned.read_version(spark, current, schemas.MEASUREMENTS))
+    top = highest_id(versioned.read_version(spark, current, schemas.MEASUREMENTS))
     new_rows = with_surrogate_ids(prepare.conform_measurements(rows), offset=top)
     published = versioned.publish(
         new_rows, table_dir, metrics=fact_version_metrics(), validate=validate_fact_version, extends=current

@@ -43,7 +43,7 @@ def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag
     takes the value, repeated ones too, and nothing else in it changes. New readings get ids above the highest
     one. If nothing differs, no version is written. A stopped merge leaves the table as it was.
     """
-    base = storage._existing_version(spark, table_dir)
+    base = storage.existing_version(spark, table_dir)
     landed = versioned.publish(readings.select(prepare.FACT_COLUMNS), output_dir(spark, "merge", "landed"))
     landed = landed.read(spark, schemas.CONFORMED)
     first, last = landed.agg(F.min("timestamp").cast("string"), F.max("timestamp").cast("string")).first()
@@ -67,7 +67,7 @@ def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag
         log.info("merge: nothing differs from %s", base)
         return Merged(base, 0, 0)
     new_rows = storage.with_surrogate_ids(
-        added.read(spark, schemas.CONFORMED).sortWithinPartitions("timestamp"), offset=storage._highest_id(stored)
+        added.read(spark, schemas.CONFORMED).sortWithinPartitions("timestamp"), offset=storage.highest_id(stored)
     )
     if files:
         old_rows = spark.read.schema(schemas.DATED_MEASUREMENTS).parquet(*files).join(news, merge.KEYS, "left")
@@ -102,7 +102,7 @@ def daily_update(spark: SparkSession, tables_dir: str, table_dir: str | None = N
     run_id = run_id or run_key(tables_dir, *versioned.file_states(spark, landed))
     done = versioned.tagged_version(spark, table_dir, run_id)
     if done is None:
-        before = storage._existing_version(spark, table_dir)
+        before = storage.existing_version(spark, table_dir)
         done = merge_readings(spark, table_dir, landed_readings(spark, tables_dir), tag=run_id).version
     else:
         before = next((v for v in versioned.newest_first(spark, table_dir) if v < done), done)
@@ -117,7 +117,7 @@ def compact_table(spark: SparkSession, table_dir: str, file_bytes: int = FILE_BY
     appended meanwhile belong to the new version too. With nothing to gain no version is written. Once
     no reader needs the old files, :func:`smogline.sources.versioned.remove_unused` removes them.
     """
-    base = storage._existing_version(spark, table_dir)
+    base = storage.existing_version(spark, table_dir)
     files = versioned.data_files(spark, base)
     small = {path: size for path, size in files.items() if size < file_bytes / 2}
     wanted = -(-sum(small.values()) // file_bytes)
