@@ -59,3 +59,15 @@ def test_pieces_hold_the_documents_ids(spark):
         assert all(r.length == 1024 for r in own[1:])
         for r in own:
             assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes())
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("text", [" ", "\n", "a"])
+def test_long_runs_of_one_character_are_encoded(text):
+    from tokenizers import Tokenizer
+
+    from smogline.llm.packing import Vocabulary
+
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    long = f"before{text * 2_000_000}after"
+    assert Vocabulary(path).encoder()(long).tolist() == Tokenizer.from_file(path).encode(long, add_special_tokens=False).ids
