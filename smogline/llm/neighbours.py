@@ -124,7 +124,6 @@ def _searched(k: int, beam: int):
             for start in range(0, len(queries), _BATCH):
                 asked = wanted[start : start + _BATCH]
                 found, _ = beam_search(points, edges, asked.astype(np.float32), min(beam, len(points)))
-                found = found[:, : 4 * (k + 1)]
                 scores = np.einsum("qkd,qd->qk", exact[found], asked)
                 for query, nodes, score in zip(queries["id"].iloc[start : start + _BATCH], found, scores, strict=True):
                     pairs = sorted((-s, i) for node, s in zip(nodes, score.tolist(), strict=True) if node >= 0 for i in ids[node] if i != query)
@@ -142,13 +141,14 @@ def nearest_neighbours(
 
     Every row of ``vectors`` is indexed. ``queries`` has the same columns, and a row is no
     neighbour of its own id. Ties go to the smaller id; with fewer than ``k`` others all are
-    returned. Equal vectors are one point of the graph, and of their ids only the smallest
+    returned. Vectors of one direction are one point of the graph, and of their ids only the smallest
     ``k + 1`` can be among the results. Vectors that are null or zero, or hold null or non-finite
     values, take no part, nor do rows without an id; only vectors of one length are compared.
     """
     usable = "vector IS NOT NULL AND id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity')) AND exists(vector, x -> x != 0)"
     of = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector")).where(usable).distinct()
-    ranked = of(vectors).withColumn("place", F.expr("row_number() OVER (PARTITION BY vector ORDER BY id)")).where(f"place <= {k + 1}")
+    direction = F.expr("transform(vector, x -> x / array_max(transform(vector, y -> abs(y))))")
+    ranked = of(vectors).withColumn("vector", direction).distinct().withColumn("place", F.expr("row_number() OVER (PARTITION BY vector ORDER BY id)")).where(f"place <= {k + 1}")
     points = ranked.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     count, asked = vectors.count(), saved(of(queries), "queries")
     shards, blocks = 1 + count // shard_rows, 1 + asked.count() // QUERY_BLOCK

@@ -35,3 +35,11 @@ def test_few_rows_and_empty_table(spark):
     rows = sorted(tuple(r) for r in nearest_neighbours(df, df).collect())
     assert rows == [(1, 1, 2, 1.0), (1, 2, 3, 0.0), (2, 1, 1, 1.0), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
     assert nearest_neighbours(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_parallel_vectors_tie_and_the_smallest_ids_win(spark):
+    rows = [(i, [2.0**-i, 2.0 ** (1 - i)], 1, "x") for i in range(300)] + [(1000, [1.0, 2.5], 1, "x")]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, rank int, score string")
+    found = nearest_neighbours(df, df.where("vec_id IN (7, 250, 1000)")).collect()
+    near = {q: [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] for q in (7, 250, 1000)}
+    assert near == {7: [0, 1, 2, 3, 4], 250: [0, 1, 2, 3, 4], 1000: [0, 1, 2, 3, 4]}
