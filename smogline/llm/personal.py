@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -87,7 +89,7 @@ _SPELLED = re.compile(rf"(?<!\w){_DIGIT_WORD}(?:{_BETWEEN}{_DIGIT_WORD}){{3,}}(?
 _SPELLED_PART = re.compile(rf"(?<!\w)(?:({_NUMBER})|(plus)|(dot|point))(?!\w)|[ ,/]+", re.I)
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s+@\s*|\s*@\s+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
-_ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_DOT}[\w%+-]+)*(?:{_AT}|@)[\w-]+(?:(?:{_DOT}|\.)[\w-]+)+", re.I)
+_ADDRESS = re.compile(rf"(?<![\w.%+-])[\w.%+-]+(?:{_DOT}[\w%+-]+){{0,20}}(?:{_AT}|@)[\w-]+(?:(?:{_DOT}|\.)[\w-]+)+", re.I)
 _ADDRESS_PART = re.compile(rf"({_AT})|({_DOT})", re.I)
 _MAYBE_ADDRESS = re.compile(r"[\[({<]\s*(?:at|dot|@|\.)\s*[\])}>]|\sdot\s|\s@|@\s", re.I)
 _MAYBE_SPELLED = re.compile(rf"(?<!\w)(?:(?:{_NUMBER}){_BETWEEN}{_DIGIT_WORD}|{_DIGIT_WORD}{_BETWEEN}(?:{_NUMBER}))(?!\w)", re.I)
@@ -161,9 +163,11 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     new.replace(_SPELLED, _spelled)
     new.replace(_ADDRESS, _address)
     taken, added = sorted((s, e) for s, e, _ in base), []
+    starts, reach = [s for s, _ in taken], list(accumulate((e for _, e in taken), max))
     for start, end, kind in plain_spans(new.text):
         start, end = new.source(start, end)
-        if all(end <= s or e <= start for s, e in taken):
+        before = bisect_right(starts, start)
+        if not before or reach[before - 1] < end:  # else it lies in a plain one
             added.append((start, end, kind))
     return base, sorted(base + added, key=_place) if added else base
 
@@ -185,8 +189,8 @@ def masked(text: str, spans: list[Span]) -> str:
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``plain`` and ``spans`` (``kind:start:end``, comma-joined) and ``masked``, its text without them.
 
-    Places count code points and ends are exclusive. A disguised span is added only where no
-    plain one stands. Null and empty texts have no spans, and a null text stays null. Other
+    Places count code points and ends are exclusive. A disguised span is added unless it
+    lies in a plain one; it may be wider than one. Null and empty texts have no spans, and a null text stays null. Other
     columns are kept; ``plain``, ``spans`` and ``masked`` replace columns of these names.
     """
     kept = [c for c in docs.columns if c not in (text_col, "plain", "spans", "masked")]

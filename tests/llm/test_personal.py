@@ -75,3 +75,19 @@ def test_table_with_odd_rows_and_masking(spark):
     assert by_id[4].spans == "ip:400000:400007"
     assert personal_data(docs.limit(0)).collect() == []
     assert masked("1.2.3.4 x", plain_spans("1.2.3.4 x")) == "[IP] x" and as_text([]) == ""
+
+
+def test_disguised_parts_do_not_outlive_masking_and_long_texts_take_little_time():
+    # Addresses made up for the test.
+    from time import perf_counter
+
+    from smogline.llm.personal import all_spans, masked
+
+    for text in ("jоhn@mail.com", "john@mail.example dot com"):  # the first one has a Cyrillic letter
+        base, every = all_spans(text)
+        assert base and set(base) <= set(every) and masked(text, every) == "[EMAIL]"
+    start = perf_counter()
+    base, every = all_spans("ann@example.com (at) " * 100_000)
+    assert len(base) == 100_000 and set(base) <= set(every)
+    all_spans("a dot " * 20_000)
+    assert perf_counter() - start < 60
