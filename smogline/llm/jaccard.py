@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from smogline.llm.components import connected_components
 from smogline.llm.storage import saved
 from smogline.llm.words import mix, portions, shingle_sets
+from smogline.plans.sizing import broadcast_if_small
 
 SMALL = 48  # sets up to this size meet by pairs of their first shingles
 _TURNS = 8  # ways to slice a set before it falls back on pairs
@@ -177,8 +178,10 @@ def _compared(sets: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar documents of every place.
 
     ``places``: ``doc``, ``family``, ``i``, ``j``; those with ``i`` = ``j`` = -1 are small and share tasks.
-    They are worked out on ids and sizes, so that the sets themselves move only here.
+    They are worked out on ids and sizes, so that the sets themselves move only here: once, if there
+    are few enough places to send them to every task.
     """
+    places = broadcast_if_small(saved(places, "places"))
     packs = 1 + (sets.agg(F.sum("size")).first()[0] or 0) // _TILE_SHINGLES
     places = places.withColumn("pack", F.expr(f"CASE WHEN i = -1 AND j = -1 THEN pmod(xxhash64(family), {packs}) ELSE family END"))
     return sets.join(places, "doc").groupBy("pack", "i", "j").applyInPandas(_links(percent), "a long, b long")
@@ -200,9 +203,13 @@ def _still_apart(members: DataFrame, blocks: DataFrame, found: DataFrame) -> Dat
 
     A component that fills tiles of its own meets only the tiles of others.
     """
-    known = blocks.join(found.selectExpr("node AS a", "component"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    ends = {name: F.expr(f"{how}(component) OVER (PARTITION BY key)") for name, how in (("low", "min"), ("high", "max"))}
-    left = saved(known.withColumns(ends).where("low != high").select("a", "b", "component").distinct(), "apart")
+    own = blocks.groupBy("a").agg(F.collect_list(F.struct("key", "b")).alias("blocks"))  # a text's keys, bounded by its length
+    known = own.join(found.selectExpr("node AS a", "component"), "a", "left").selectExpr("a", "coalesce(component, a) AS component", "blocks")
+    known = saved(known, "known")
+    ends = known.selectExpr("component", "explode(blocks.key) AS key").groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = ends.where("low != high").select("key")
+    left = known.selectExpr("a", "component", "inline(blocks)").join(mixed, "key", "left_semi").select("a", "b", "component").distinct()
+    left = saved(left, "apart")
     families = connected_components(left.select("a", "b")).selectExpr("node AS doc", "component AS family")
     inside = left.selectExpr("a AS doc", "component").distinct().join(families, "doc").join(members.select("doc", "size"), "doc")
     inside = saved(inside, "inside")
