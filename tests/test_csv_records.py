@@ -32,7 +32,7 @@ def test_one_file_is_read_in_pieces_with_line_breaks_intact(spark, scratch, smal
     os.makedirs(f"{scratch}/in")
     for part, own in enumerate((rows[:390], rows[390:])):
         with open(f"{scratch}/in/{part}.csv", "w", encoding="utf-8", newline="") as file:
-            file.write("﻿" if part == 0 else "")
+            file.write("\ufeff" if part == 0 else "")
             writer = csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\r\n" if part else "\n")
             writer.writerows([NAMES, *own])
     found = records.csv_records(spark, f"{scratch}/in")
