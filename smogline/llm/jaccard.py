@@ -31,7 +31,7 @@ _FILTER_BITS = 1 << 24
 _TILE_DOCS, _TILE_SHINGLES, _COLUMNS = 1000, 1_000_000, 2048
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=64)  # a large set's pairs fill megabytes
 def _pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 

@@ -46,15 +46,14 @@ class Vocabulary:
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            self.file = file.read()
-        spec = json.loads(self.file)
+            text = file.read()
+        self.file, spec = zlib.compress(text.encode()), json.loads(text)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         of = _byte_characters()
         self.ranks = {bytes(of[c] for c in token): n for token, n in spec["model"]["vocab"].items() if token not in self.special}
 
     def encoder(self):
         import tiktoken
-        from tokenizers import Tokenizer
 
         encoding = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
         slow = []
@@ -63,7 +62,9 @@ class Vocabulary:
             try:
                 return encoding.encode_to_numpy(text, allowed_special="all")
             except ValueError:  # a run of blanks too long for its splitting pattern
-                slow[:] = slow or [Tokenizer.from_str(self.file)]
+                from tokenizers import Tokenizer  # seldom needed, and large
+
+                slow[:] = slow or [Tokenizer.from_str(zlib.decompress(self.file).decode())]
                 return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
 
         return encode
