@@ -108,7 +108,7 @@ def ship_package_to_workers(spark: SparkSession | None = None) -> None:
     import smogline
     from pyspark import cloudpickle
 
-    spark = spark or SparkSession.getActiveSession()
+    spark = spark or SparkSession.builder.getOrCreate()  # the running one
     cloudpickle.register_pickle_by_value(smogline)
     context = spark.sparkContext
     if any(name.startswith(_PACKAGE_FILE) for name in context._python_includes):

@@ -38,3 +38,19 @@ def test_settings_reach_the_job(spark, tables_dirs, tmp_path):
 def test_unknown_setting_is_refused(tables_dirs):
     with pytest.raises(SystemExit):
         main(["data_end", tables_dirs["sf0.001"], "--set", "days=3"])
+
+
+def test_workers_find_the_package_in_the_files_of_the_job(spark):
+    """The package that workers get is complete and is added once a session."""
+    import zipfile
+
+    from pyspark import SparkFiles
+
+    from smogline.session import ship_package_to_workers
+
+    ship_package_to_workers(spark)
+    ship_package_to_workers(spark)
+    sent = [name for name in spark.sparkContext._python_includes if name.startswith("smogline-package-")]
+    assert len(sent) == 1
+    names = zipfile.ZipFile(SparkFiles.get(sent[0])).namelist()
+    assert "smogline/session.py" in names and "smogline/operators/quality.py" in names
