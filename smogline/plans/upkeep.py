@@ -36,31 +36,41 @@ class Merged:
     added: int
 
 
+def _met(rows: DataFrame, spans: DataFrame, wanted: bool = True) -> DataFrame:
+    """The rows between their sensor's ``first`` and ``last`` landed time, or all others."""
+    inside = F.coalesce(F.col("timestamp").between(F.col("first"), F.col("last")), F.lit(False))
+    return rows.join(spans, "sensor_id", "left").where(inside if wanted else ~inside).select(rows.columns)
+
+
 def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag: str | None = None) -> Merged:
     """Give known readings their newly landed value and add the new ones, as one new version.
 
     ``readings`` has the five fact columns, once per sensor and time. Every stored row of that sensor and time
     takes the value, repeated ones too, and nothing else in it changes. New readings get ids above the highest
     one. If nothing differs, no version is written. A stopped merge leaves the table as it was.
+
+    Only rows between a sensor's first and last landed time are joined with the landed ones. The others can't
+    change, so those of a rewritten file are copied as they lie.
     """
     base = storage.existing_version(spark, table_dir)
     landed = versioned.publish(readings.select(prepare.FACT_COLUMNS), output_dir(spark, "merge", "landed"))
     landed = landed.read(spark, schemas.CONFORMED)
     first, last = landed.agg(F.min("timestamp").cast("string"), F.max("timestamp").cast("string")).first()
     updates = broadcast_if_small(landed)
+    spans = broadcast_if_small(landed.groupBy("sensor_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
     stored = versioned.read_version(spark, base, schemas.DATED_MEASUREMENTS)
     near = stored.where(on_days(stored, F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
     news = updates.select(*merge.KEYS, F.col("value").alias("landed_value"))
     differs = ~F.col("value").eqNullSafe(F.col("landed_value"))
 
     touched = (
-        near.select(*merge.KEYS, "value", versioned.file_key("_metadata.file_path").alias("file"))
+        _met(near.select(*merge.KEYS, "value", versioned.file_key("_metadata.file_path").alias("file")), spans)
         .join(news, merge.KEYS).where(differs).groupBy("file").count().collect()  # one row a file
     )
     files = [f"{table_dir.rstrip('/')}/{row['file']}" for row in touched]
     changed = sum(row["count"] for row in touched)
     added = versioned.publish(
-        landed.join(near.select(merge.KEYS), merge.KEYS, "left_anti"), output_dir(spark, "merge", "added")
+        landed.join(_met(near.select(merge.KEYS), spans), merge.KEYS, "left_anti"), output_dir(spark, "merge", "added")
     )
     count = int(added.metrics["rows"])
     if not changed and not count:
@@ -70,10 +80,11 @@ def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag
         added.read(spark, schemas.CONFORMED).sortWithinPartitions("timestamp"), offset=storage.highest_id(stored)
     )
     if files:
-        old_rows = spark.read.schema(schemas.DATED_MEASUREMENTS).parquet(*files).join(news, merge.KEYS, "left")
+        stored_rows = spark.read.schema(schemas.DATED_MEASUREMENTS).parquet(*files)
+        old_rows = _met(stored_rows, spans).join(news, merge.KEYS, "left")
         value = F.when(F.col("landed_value").isNotNull(), F.col("landed_value")).otherwise(F.col("value"))
         old_rows = old_rows.withColumn("value", value).select(new_rows.columns).sortWithinPartitions("timestamp")
-        new_rows = old_rows.union(new_rows)
+        new_rows = old_rows.union(new_rows).union(_met(stored_rows, spans, wanted=False).select(new_rows.columns))
     published = versioned.publish(new_rows, table_dir, tag=tag, extends=base, replaces=files)
     log.info("merge: %s readings changed in %s files, %s added, now at %s", changed, len(files), count, published.path)
     return Merged(published.path, changed, count)

@@ -54,6 +54,14 @@ def test_merge_changes_known_readings_and_adds_new_ones(spark, scratch):
     assert versioned.read_version(spark, base).count() == len(before)
 
 
+def test_merge_joins_only_rows_between_landed_times(spark):
+    rows = spark.createDataFrame(stored(), schemas.MEASUREMENTS)
+    spans = spark.createDataFrame([(1, D(2020, 1, 5), D(2020, 1, 9)), (50, D(2020, 1, 1), D(2021, 1, 1))], "sensor_id long, first timestamp_ntz, last timestamp_ntz")
+    met, others = ([r.id for r in upkeep._met(rows, spans, wanted).collect()] for wanted in (True, False))
+    assert sorted(met) == [r[0] for r in stored() if r[1] == 1 and r[5] and D(2020, 1, 5) <= r[5] <= D(2020, 1, 9)] != []
+    assert sorted(met + others) == sorted(r[0] for r in stored())
+
+
 def test_merge_of_nothing_and_into_nothing(spark, scratch):
     table = os.path.join(scratch, "fact")
     with pytest.raises(FileNotFoundError):
