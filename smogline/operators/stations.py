@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogline.functions import city_of
 from smogline.operators.alerting import TR_LIMIT, VALUE_CAP
 from smogline.operators.window import Anchor, anchor_column, rows_in_window
+from smogline.session import shared_dir
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -84,14 +85,17 @@ def nearest_points(points: DataFrame, targets: DataFrame) -> DataFrame:
     Both have ``location_id``, ``lat`` and ``lon``. Space is cut into cubes, and a point meets only the targets
     in its own and the 26 cubes around it. What lies beyond them is at least a cube's side away, so a nearer find
     is final; all other points go on to larger cubes. Targets at one position meet a point once.
+
+    Each step is checkpointed, so that no task repeats the steps before and holds memory for all of them at once.
     """
+    shared_dir(points.sparkSession)  # checkpoints need a folder
     def in_space(df: DataFrame) -> DataFrame:
         lat, lon = F.radians("lat"), F.radians("lon")
         return df.select("*", (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
 
     places = in_space(targets.groupBy("lat", "lon").agg(F.min("location_id").alias("nearest_id")))
-    places = places.select("nearest_id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "x", "y", "z")
-    left, found = in_space(points), []
+    places = places.select("nearest_id", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), "x", "y", "z").checkpoint()
+    left, found = in_space(points).checkpoint(), []
     for side in _CELLS:
         def cube(axis: str, step: str = "0") -> str:
             return f"CAST(floor({axis} / {side}D) AS INT) + {step}"
@@ -104,6 +108,7 @@ def nearest_points(points: DataFrame, targets: DataFrame) -> DataFrame:
         best = own.join(around, ["cx", "cy", "cz"]).groupBy("location_id").agg(F.min(F.struct(distance.alias("distance_km"), "nearest_id")).alias("best"))
         if side < _CELLS[-1]:  # a metre less, since distances are rounded
             best = best.where(F.col("best.distance_km") < side * EARTH_RADIUS_KM - 0.001)
+        best = best.checkpoint()
         found.append(best.select("location_id", "best.nearest_id", "best.distance_km"))
         left = left.join(best.select("location_id"), "location_id", "left_anti")
     every = found[0]

@@ -28,3 +28,10 @@ def test_nearest_points_equal_a_search_of_all(spark):
         assert got.keys() == want.keys()
         for key, (km, nearest) in want.items():
             assert abs(got[key][0] - km) <= 0.001 and (got[key][1] == nearest or got[key][0] != km)
+
+
+def test_steps_of_the_search_are_not_repeated(spark):
+    points = spark.createDataFrame([(1, 10.0, 10.0), (2, 50.0, 10.0)], "location_id long, lat double, lon double")
+    near = nearest_points(points, points.where("location_id = 1"))
+    assert "Join" not in near._jdf.queryExecution().toString()
+    assert {r.location_id: r.nearest_id for r in near.collect()} == {1: 1, 2: 1}
