@@ -144,6 +144,7 @@ def alert_history(
     tr_limit: float = TR_LIMIT,
     who_limit: float = WHO_LIMIT,
     by: str = "city",
+    parts: int | None = None,
 ) -> DataFrame:
     """Replay the city alert as computed at the end of every day in the table.
 
@@ -157,7 +158,9 @@ def alert_history(
     The table of day ends is broadcast: it has one row per calendar day, of
     which a date column can hold under four million (about 60 MB).
 
-    ``by="location_id"`` replays the alert per station instead of per city.
+    ``by="location_id"`` replays the alert per station instead of per city. With many of these, ``parts``
+    spreads them over so many tasks, each of which adds up whole stations: all windows of a
+    station are then summed where its days are, and memory follows the size of a part.
     """
     check_days(days)
     if by not in ("city", "location_id"):
@@ -187,6 +190,8 @@ def alert_history(
             F.max(F.when(late, ts)).alias("late_latest_exceed_ts"),
         )
     )
+    if parts:
+        daily = daily.repartition(parts, by)
     aged = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
     in_windows = aged.select(
         by,

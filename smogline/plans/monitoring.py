@@ -15,6 +15,8 @@ from smogline.session import output_dir
 from smogline.sources import files
 from smogline.sources.tables import read_measurements, read_station_pages
 
+HISTORY_ROWS = 1_000_000  # readings of stations that one task replays
+
 
 def data_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest timestamp in the fact table: the anchor of every trailing window."""
@@ -65,7 +67,7 @@ def alert_history(spark: SparkSession, tables_dir: str, days: int = 7, value_cap
 def alert_history_by_location(spark: SparkSession, tables_dir: str, days: int = 7, value_cap: float = 1000.0) -> DataFrame:
     """The alert replayed per station at the end of every day in the table."""
     m = read_measurements(spark, tables_dir)
-    return ops.alert_history(m, days=days, value_cap=value_cap, by="location_id")
+    return ops.alert_history(m, days=days, value_cap=value_cap, by="location_id", parts=1 + m.count() // HISTORY_ROWS)
 
 
 def pollution_episodes(spark: SparkSession, tables_dir: str, limit: float = 50.0) -> DataFrame:

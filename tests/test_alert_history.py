@@ -26,3 +26,13 @@ def test_history_equals_an_alert_per_day(spark, days):
         expected |= {(day, r["city"], *[r[c] for c in FIGURES]) for r in ops.alerts(until, days=days).collect()}
     history = ops.alert_history(m, days=days).select("day", "city", *FIGURES).collect()
     assert len(history) == len(expected) and {tuple(r) for r in history} == expected
+
+
+def test_history_of_stations_in_parts(spark):
+    start = datetime(2022, 2, 26, 5)
+    rows = [(i, i, i % 5 or None, "City - X", float(i * 37 % 90), start + timedelta(hours=7 * i)) for i in range(60)]
+    m = spark.createDataFrame(rows, schemas.MEASUREMENTS)
+    whole, parted = (ops.alert_history(m, by="location_id", parts=parts) for parts in (None, 3))
+    assert sorted(map(repr, parted.collect())) == sorted(map(repr, whole.collect())) != []
+    plan = parted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(day") < whole._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(day")
