@@ -25,6 +25,7 @@ from smogline.sources.tables import read_sensor_days, read_station_details, read
 log = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20  # size that compaction aims at
+FILE_ROWS = 8 << 20  # at most: a task sorts the rows of a file in about 1 GB of memory
 
 
 @dataclass
@@ -121,10 +122,11 @@ def daily_update(spark: SparkSession, tables_dir: str, table_dir: str | None = N
     return merge.alert_changes(ops.alerts(old, end=ops.anchor_of(old)), ops.alerts(new, end=ops.anchor_of(new)))
 
 
-def compact_table(spark: SparkSession, table_dir: str, file_bytes: int = FILE_BYTES) -> str:
+def compact_table(spark: SparkSession, table_dir: str, file_bytes: int = FILE_BYTES, file_rows: int = FILE_ROWS) -> str:
     """Store the rows of a table's small files in few large ones, in order of time; returns the current version.
 
-    Files of at least half of ``file_bytes`` stay. Readers of earlier versions aren't disturbed, and rows
+    Files of at least half of ``file_bytes`` stay. New ones hold about ``file_rows`` rows at most, however well
+    these compress, so that the memory of a task doesn't depend on it. Readers of earlier versions aren't disturbed, and rows
     appended meanwhile belong to the new version too. With nothing to gain no version is written. Once
     no reader needs the old files, :func:`smogline.sources.versioned.remove_unused` removes them.
     """
@@ -132,6 +134,8 @@ def compact_table(spark: SparkSession, table_dir: str, file_bytes: int = FILE_BY
     files = versioned.data_files(spark, base)
     small = {path: size for path, size in files.items() if size < file_bytes / 2}
     wanted = -(-sum(small.values()) // file_bytes)
+    if wanted < len(small):
+        wanted = max(wanted, -(-spark.read.parquet(*small).count() // file_rows))
     if wanted >= len(small):
         log.info("compaction: the %s files of %s stay", len(files), base)
         return base

@@ -123,6 +123,14 @@ def rows_of(spark, version):
     return sorted(map(repr, versioned.read_version(spark, version, schemas.MEASUREMENTS).collect()))
 
 
+def test_compaction_bounds_the_rows_of_a_file(spark, scratch):
+    table = os.path.join(scratch, "fact")
+    old = fact_table(spark, stored(), table, parts=9)
+    new = upkeep.compact_table(spark, table, file_rows=150)
+    assert len(versioned.data_files(spark, old)) == 9 and len(versioned.data_files(spark, new)) == 3  # 402 rows
+    assert upkeep.compact_table(spark, table, file_rows=150) == new and rows_of(spark, new) == rows_of(spark, old)
+
+
 def test_compaction_keeps_rows_readers_and_later_appends(spark, scratch, monkeypatch):
     table = os.path.join(scratch, "fact")
     old = grown_table(spark, table)
