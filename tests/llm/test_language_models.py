@@ -73,3 +73,28 @@ def test_junk_and_repetition_fall_outside_the_bounds(spark):
     assert len(kept) == 204 and sum(kept[i] for i in range(200)) == 200
     assert not (kept[500] or kept[501] or kept[502]) and kept[503]
     assert perplexity_scores(docs.limit(0), docs.limit(0)).collect() == []
+
+
+def prose_and_shuffled_prose(spark):
+    """240 texts, and from 1000 on the first 40 of them with their words in random order."""
+    rng = random.Random(4)
+    follows = {w: rng.sample(range(80), 3) for w in range(80)}  # made-up grammar: three words can follow each word
+    names = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(80)]
+
+    def prose():
+        at, out = rng.randrange(80), []
+        for _ in range(150):
+            out.append(names[at])
+            at = rng.choice(follows[at])
+        return out
+
+    texts = [prose() for _ in range(240)]
+    table = [(i, " ".join(t), "xx", 1, "y", 7) for i, t in enumerate(texts)]
+    table += [(1000 + i, " ".join(rng.sample(t, len(t))), "xx", 1, "y", 7) for i, t in enumerate(texts[:40])]
+    return spark.createDataFrame(table, SCHEMA)
+
+
+def test_words_in_random_order_are_unlike_the_target(spark):
+    docs = prose_and_shuffled_prose(spark)
+    loss = {r.doc_id: r.target_loss for r in cross_entropy_difference(docs, docs.where("doc_id < 200")).collect()}
+    assert max(loss[i] for i in range(240)) < min(loss[1000 + i] for i in range(40))
