@@ -98,3 +98,10 @@ def test_words_in_random_order_are_unlike_the_target(spark):
     docs = prose_and_shuffled_prose(spark)
     loss = {r.doc_id: r.target_loss for r in cross_entropy_difference(docs, docs.where("doc_id < 200")).collect()}
     assert max(loss[i] for i in range(240)) < min(loss[1000 + i] for i in range(40))
+
+
+def test_words_in_random_order_are_not_ordinary(spark):
+    docs = prose_and_shuffled_prose(spark)
+    found = {r.doc_id: r for r in perplexity_scores(docs, docs.where("doc_id < 200"), low=0.0, high=1.0).collect()}
+    assert max(found[i].perplexity for i in range(240)) < min(found[1000 + i].perplexity for i in range(40))
+    assert not any(found[1000 + i].keep for i in range(40))
