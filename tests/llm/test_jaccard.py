@@ -81,6 +81,15 @@ def test_large_family_is_not_compared_all_against_all(spark, monkeypatch):
     assert moved.value < 6 * len(rows)
 
 
+def test_only_blocks_with_several_components_leave_their_shard():
+    keys = [[7, 8, 9], [7, 8], [8, 9], [5]]
+    known = pa.record_batch({"a": pa.array([1, 2, 3, 4]), "component": pa.array([1, 1, 3, 4]), "keys": pa.array(keys, pa.list_(pa.int64()))})
+    packed = pa.Table.from_batches(jaccard._with_components(1)(iter([known])))
+    assert packed.num_rows == 1  # however many keys there are
+    found = {tuple(row.values()) for row in jaccard._mixed_blocks(packed).to_pylist()}
+    assert found == {(1, 1, 1), (2, 1, 1), (3, 1, 3)}
+
+
 @pytest.mark.parametrize("percent", [80, 85, 90])
 def test_similar_sets_share_a_block(percent):
     rng = np.random.default_rng(3)
