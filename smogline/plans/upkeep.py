@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 
 FILE_BYTES = 256 << 20  # size that compaction aims at
 FILE_ROWS = 8 << 20  # at most: a task sorts the rows of a file in about 1 GB of memory
+SENT_READINGS = 1_000_000  # landed ones that may be sent to every task, in some 60 MB
 
 
 @dataclass
@@ -43,6 +44,13 @@ def _met(rows: DataFrame, spans: DataFrame, wanted: bool = True) -> DataFrame:
     return rows.join(spans, "sensor_id", "left").where(inside if wanted else ~inside).select(rows.columns)
 
 
+def _news(landed: DataFrame) -> DataFrame:
+    """The landed values as a join side that is sent or hashed, so that the many stored rows needn't be sorted to meet them."""
+    news = landed.select(*merge.KEYS, F.col("value").alias("landed_value"))
+    sent = broadcast_if_small(news, SENT_READINGS)
+    return news.hint("shuffle_hash") if sent is news else sent
+
+
 def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag: str | None = None) -> Merged:
     """Give known readings their newly landed value and add the new ones, as one new version.
 
@@ -57,11 +65,10 @@ def merge_readings(spark: SparkSession, table_dir: str, readings: DataFrame, tag
     landed = versioned.publish(readings.select(prepare.FACT_COLUMNS), output_dir(spark, "merge", "landed"))
     landed = landed.read(spark, schemas.CONFORMED)
     first, last = landed.agg(F.min("timestamp").cast("string"), F.max("timestamp").cast("string")).first()
-    updates = broadcast_if_small(landed)
     spans = broadcast_if_small(landed.groupBy("sensor_id").agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
     stored = versioned.read_version(spark, base, schemas.DATED_MEASUREMENTS)
     near = stored.where(on_days(stored, F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
-    news = updates.select(*merge.KEYS, F.col("value").alias("landed_value"))
+    news = _news(landed)
     differs = ~F.col("value").eqNullSafe(F.col("landed_value"))
 
     touched = (

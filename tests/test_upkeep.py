@@ -62,6 +62,25 @@ def test_merge_joins_only_rows_between_landed_times(spark):
     assert sorted(met + others) == sorted(r[0] for r in stored())
 
 
+def test_merge_of_many_readings_does_not_sort_stored_rows_to_join_them(spark, scratch, monkeypatch):
+    plans, publish = [], versioned.publish
+
+    def noted(df, *args, **kwargs):
+        if "extends" in kwargs:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(df, *args, **kwargs)
+
+    table, before = os.path.join(scratch, "fact"), stored()
+    fact_table(spark, before, table)
+    monkeypatch.setattr(upkeep, "broadcast_if_small", lambda df, *_: df)
+    monkeypatch.setattr(versioned, "publish", noted)
+    news = {(s, D(2020, 1, 1) + timedelta(days=d)): float(s + d) for s in range(6) for d in range(40)}
+    upkeep.merge_readings(spark, table, landed(spark, [(s, v, ts) for (s, ts), v in news.items()]))
+    after = versioned.read_current(spark, table, schemas.MEASUREMENTS).where("id <= 5001").collect()
+    assert sorted(map(repr, map(tuple, after))) == sorted(repr((*r[:4], news.get((r[1], r[5]), r[4]), r[5])) for r in before)
+    assert len(plans) == 1 and "ShuffledHashJoin [sensor_id" in plans[0]
+
+
 def test_merge_of_nothing_and_into_nothing(spark, scratch):
     table = os.path.join(scratch, "fact")
     with pytest.raises(FileNotFoundError):
