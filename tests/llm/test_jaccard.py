@@ -81,6 +81,33 @@ def test_large_family_is_not_compared_all_against_all(spark, monkeypatch):
     assert moved.value < 6 * len(rows)
 
 
+def test_blocks_of_a_large_family_are_picked_once(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    rows = [(k, " ".join([*words[:k], f"x{k}", *words[k + 1 :]])) for k in range(60)]
+    picked, near = [], jaccard._near_representatives
+
+    def watched(members, blocks):
+        picked.append((blocks._jdf.queryExecution().optimizedPlan().toString(), blocks.count(), blocks.select("a", "b").distinct().count()))
+        return near(members, blocks)
+
+    monkeypatch.setattr(jaccard, "_TILE_DOCS", 20)
+    monkeypatch.setattr(jaccard, "_near_representatives", watched)
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    [(plan, count, different)] = picked
+    assert "Join" not in plan  # it is read more than once
+    assert count == different  # however many keys there are
+
+
+def test_keys_shared_with_one_document_are_one_row():
+    keys, docs = [7, 8, 9, 7, 8, 9, 9, 5, 6, 6], [1, 1, 1, 2, 2, 2, 3, 3, 3, 4]
+    packed = jaccard._packed(np.array(keys, np.uint64), 1, docs=np.array(docs))
+    found = {(r["a"], r["b"]): sorted(r["keys"]) for r in jaccard._shared_keys(pa.Table.from_batches([packed])).to_pylist()}
+    assert found == {(1, 1): [7, 8, 9], (2, 1): [7, 8, 9], (3, 1): [9], (3, 3): [6], (4, 3): [6]}
+    lone = jaccard._packed(np.array([7, 8], np.uint64), 1, docs=np.array([1, 2]))
+    assert jaccard._shared_keys(pa.Table.from_batches([lone])).num_rows == 0
+
+
 def test_only_blocks_with_several_components_leave_their_shard():
     keys = [[7, 8, 9], [7, 8], [8, 9], [5]]
     known = pa.record_batch({"a": pa.array([1, 2, 3, 4]), "component": pa.array([1, 1, 3, 4]), "keys": pa.array(keys, pa.list_(pa.int64()))})
